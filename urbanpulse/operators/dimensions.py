@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import rules
+from urbanpulse.operators.ordering import with_position
 from urbanpulse.schemas import FEEDS, FEED_ORDER
 
 CALENDAR_START = dt.datetime(2023, 1, 1)
@@ -198,26 +199,16 @@ def insert_missing(target: DataFrame, source: DataFrame, keys) -> DataFrame:
     return source.join(target.select(*keys), list(keys), "left_anti")
 
 
-def _assign_keys(df: DataFrame, key: str, natural, taken: DataFrame,
-                 max_salts: int = 8) -> DataFrame:
-    """Give new rows a hash key that no other row holds.
+def append_keys(new: DataFrame, key: str, natural, taken: DataFrame) -> DataFrame:
+    """Number new rows after the largest key already taken, in natural-key order.
 
-    Keys must be unique among all rows.  A 63-bit hash almost never collides,
-    but that is checked, not assumed: rows whose key is already taken (by the
-    target or by another new row) are re-hashed with a salt until none clash.
+    Like an auto-increment column, but deterministic: rerunning the same load
+    gives the same keys.  The numbering is a distributed sort (no single-task
+    window), and ``taken`` contributes only its maximum.
     """
-    out = df.withColumn(key, surrogate_key(*natural))
-    for salt in range(1, max_salts + 1):
-        against_target = out.join(taken.select(key), key, "left_semi").select(key)
-        among_new = out.groupBy(key).count().where(F.col("count") > 1).select(key)
-        clash = against_target.unionByName(among_new).distinct()
-        if clash.isEmpty():
-            return out
-        out = (out.join(clash.withColumn("_clash", F.lit(True)), key, "left")
-               .withColumn(key, F.when(F.col("_clash"), surrogate_key(*natural, F.lit(salt)))
-                           .otherwise(F.col(key)))
-               .drop("_clash"))
-    raise RuntimeError(f"could not assign unique {key} values")
+    base = taken.select(F.coalesce(F.max(key), F.lit(0))).scalar()
+    numbered = with_position(new, [F.col(c).asc() for c in natural], "_pos")
+    return numbered.withColumn(key, (base + F.col("_pos")).cast("bigint")).drop("_pos")
 
 
 def merge_devices(target: DataFrame, source: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -245,7 +236,7 @@ def merge_devices(target: DataFrame, source: DataFrame, as_of: dt.datetime) -> D
                    F.lit(None).cast("date").alias("installation_date"),
                    F.lit(None).cast("string").alias("firmware_version"),
                    F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
-    new = _assign_keys(new, "device_key", keys, target)
+    new = append_keys(new, "device_key", keys, target)
     return merged_existing.unionByName(new, allowMissingColumns=True)
 
 
@@ -268,5 +259,5 @@ def merge_vehicles(target: DataFrame, source: DataFrame, as_of: dt.datetime) ->
     new = (source.join(target.select("vehicle_id"), "vehicle_id", "left_anti")
            .select("vehicle_id", *attrs, F.lit(True).alias("is_active"),
                    F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
-    new = _assign_keys(new, "vehicle_key", ["vehicle_id"], target)
+    new = append_keys(new, "vehicle_key", ["vehicle_id"], target)
     return merged_existing.unionByName(new, allowMissingColumns=True)
