@@ -218,22 +218,21 @@ def cached_summary(live: DataFrame, as_of) -> DataFrame:
 
 
 def computed_summary(live: DataFrame, as_of) -> DataFrame:
-    """The city summary computed from live vehicles, incidents and roads (one row)."""
+    """The city summary computed from live vehicles, incidents and roads (one row).
+
+    Each figure is a one-row aggregate used as a scalar subquery, so the
+    four aggregates run independently and nothing is joined.
+    """
     vehicles_all = vehicle_locations(live, as_of, limit=None)
-    n_keys = live.where(F.col("key").startswith(VEHICLE_PREFIX)).agg(
-        F.count("*").cast("int").alias("total_vehicles"), F.lit(1).alias("_j"))
-    n_active = active_emergencies(live, as_of).agg(
-        F.count("*").cast("int").alias("active_emergencies"), F.lit(1).alias("_j"))
-    speed = vehicles_all.agg(
-        F.coalesce(F.avg("speed"), F.lit(DEFAULT_CITY_SPEED)).alias("average_city_speed"),
-        F.lit(1).alias("_j"))
-    congested = road_entries(live, as_of).agg(
-        F.count_if(F.col("congestion_level").isin("heavy", "severe")).cast("int")
-        .alias("congested_roads"), F.lit(1).alias("_j"))
-    one = n_keys.join(n_active, "_j").join(speed, "_j").join(congested, "_j")
-    return one.select("total_vehicles", "active_emergencies", "average_city_speed",
-                      "congested_roads", _at(as_of).cast("timestamp_ntz").alias("timestamp"),
-                      F.lit("computed").alias("source"))
+    n_keys = live.where(F.col("key").startswith(VEHICLE_PREFIX)).select(F.count("*")).scalar()
+    n_active = active_emergencies(live, as_of).select(F.count("*")).scalar()
+    speed = vehicles_all.select(F.coalesce(F.avg("speed"), F.lit(DEFAULT_CITY_SPEED))).scalar()
+    congested = road_entries(live, as_of).select(
+        F.count_if(F.col("congestion_level").isin("heavy", "severe"))).scalar()
+    return live.sparkSession.range(1).select(
+        n_keys.cast("int").alias("total_vehicles"), n_active.cast("int").alias("active_emergencies"),
+        speed.alias("average_city_speed"), congested.cast("int").alias("congested_roads"),
+        _at(as_of).cast("timestamp_ntz").alias("timestamp"), F.lit("computed").alias("source"))
 
 
 def city_summary(live: DataFrame, as_of) -> DataFrame:
