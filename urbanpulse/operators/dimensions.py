@@ -30,12 +30,16 @@ def surrogate_key(*cols) -> Column:
 
 def dim_time(spark: SparkSession, start: dt.datetime = CALENDAR_START,
              hours: int = CALENDAR_HOURS) -> DataFrame:
-    """Hourly calendar rows with calendar fields; Sunday is day 0."""
+    """Hourly calendar rows with calendar fields; Sunday is day 0.
+
+    ``spark.range`` numbers the hours, so the key (hour index + 1) needs no
+    window over the whole calendar.
+    """
     ts = F.timestamp_add("HOUR", F.col("id"), F.lit(start).cast("timestamp_ntz"))
     dow = F.dayofweek("timestamp_value") - 1
-    return (spark.range(hours).select(ts.alias("timestamp_value"))
-            .select(surrogate_key(F.col("timestamp_value")).alias("time_key"),
-                    "timestamp_value",
+    return (spark.range(hours).select((F.col("id") + 1).alias("time_key"),
+                                      ts.alias("timestamp_value"))
+            .select("time_key", "timestamp_value",
                     F.to_date("timestamp_value").alias("date_value"),
                     F.year("timestamp_value").alias("year"),
                     F.quarter("timestamp_value").alias("quarter"),
@@ -93,22 +97,21 @@ INCIDENT_TYPES = [
 
 
 def dim_weather_condition(spark: SparkSession) -> DataFrame:
+    rows = [(i + 1, *r) for i, r in enumerate(WEATHER_CONDITIONS)]
     df = spark.createDataFrame(
-        WEATHER_CONDITIONS,
-        "condition_code string, condition_name string, condition_category string, "
-        "severity_level int, is_severe boolean, description string")
-    return df.select(surrogate_key("condition_code").alias("weather_condition_key"),
-                     "condition_code", "condition_name", "condition_category", "description",
-                     "severity_level", "is_severe")
+        rows, "weather_condition_key bigint, condition_code string, condition_name string, "
+              "condition_category string, severity_level int, is_severe boolean, "
+              "description string")
+    return df.select("weather_condition_key", "condition_code", "condition_name",
+                     "condition_category", "description", "severity_level", "is_severe")
 
 
 def dim_incident_type(spark: SparkSession) -> DataFrame:
-    df = spark.createDataFrame(
-        INCIDENT_TYPES,
-        "incident_code string, incident_name string, incident_category string, "
-        "priority_level int, response_time_minutes int, requires_police boolean, "
-        "requires_medical boolean, requires_fire boolean")
-    return df.select(surrogate_key("incident_code").alias("incident_type_key"), *df.columns)
+    rows = [(i + 1, *r) for i, r in enumerate(INCIDENT_TYPES)]
+    return spark.createDataFrame(
+        rows, "incident_type_key bigint, incident_code string, incident_name string, "
+              "incident_category string, priority_level int, response_time_minutes int, "
+              "requires_police boolean, requires_medical boolean, requires_fire boolean")
 
 
 def location_points(landed: dict) -> DataFrame:

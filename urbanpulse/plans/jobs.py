@@ -394,3 +394,28 @@ def publish_feed_events(spark, folder):
     return out
 
 
+
+
+# ---------------------------------------------------------------- warehouse loads
+
+def new_warehouse(spark: SparkSession, name: str = "warehouse"):
+    """A fresh warehouse folder under the cluster's shared folder."""
+    from urbanpulse.session import fresh_dir
+    from urbanpulse.sources.warehouse import Warehouse
+    return Warehouse(spark, fresh_dir(spark, name))
+
+
+def load_raw_full(spark, folder, as_of: dt.datetime = BATCH_AS_OF, warehouse=None):
+    """Daily full reload of the five raw tables from every landed row; per-feed counts."""
+    from urbanpulse.plans import loads
+    wh = warehouse or new_warehouse(spark)
+    return loads.load_raw_full(spark, landed(spark, folder), wh, as_of)
+
+
+def rebuild_star(spark, folder, as_of: dt.datetime = BATCH_AS_OF, warehouse=None):
+    """The full-refresh application: reload raw tables, then rebuild the star schema."""
+    from urbanpulse.plans import loads
+    wh = warehouse or new_warehouse(spark)
+    loads.load_raw_full(spark, landed(spark, folder), wh, as_of)
+    counts = loads.rebuild_star(spark, wh, as_of)
+    return counts.select("table_name", "row_count")

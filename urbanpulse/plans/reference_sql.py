@@ -367,6 +367,12 @@ _REBUILD_COUNTS = " union all ".join([
     f"select 'fact', 'fact_emergency_incidents', count(*) from ({clean('emergency_reports')})",
 ])
 
+LOAD_RAW_FULL_SQL = " union all ".join(
+    f"select '{f}' as feed, count(*) as loaded_rows, timestamptz '2025-12-20 12:00:00+00' "
+    f"as ingestion_time from ({clean(t)})" for f, t in _FEED_TABLES)
+
+REBUILD_STAR_SQL = f"select table_name, row_count from ({_REBUILD_COUNTS})"
+
 STAR_SUMMARY_SQL = (f"select kind, table_name, sum(row_count)::bigint as row_count from "
                     f"({_REBUILD_COUNTS}) group by rollup (kind, table_name)")
 
