@@ -24,13 +24,16 @@ def drop_null_ids(df: DataFrame) -> DataFrame:
 def first_landing(df: DataFrame, order=LANDING_ORDER, key: str = "id") -> DataFrame:
     """Keep, per key, the row that landed first.
 
-    A grouped ``min_by`` over a struct: partial aggregation runs before the
-    shuffle, so a key repeated across many files (replays, double reads) is
-    collapsed map-side and a hot key never gathers all its rows in one task.
+    A grouped ``min_by`` per column, all under the same landing order, so
+    every column comes from the same (first) row.  It aggregates partially
+    before the shuffle, so a key repeated across many files (replays, double
+    reads) collapses map-side and a hot key never gathers its rows in one
+    task; and because each column is its own aggregate, Catalyst prunes the
+    ones a query never reads, down to the Parquet scan.
     """
+    rank = F.struct(*order)
     cols = [c for c in df.columns if c != key]
-    best = F.min_by(F.struct(*cols), F.struct(*order)).alias("_row")
-    return df.groupBy(key).agg(best).select(key, *[F.col("_row")[c].alias(c) for c in cols])
+    return df.groupBy(key).agg(*[F.min_by(c, rank).alias(c) for c in cols]).select(key, *cols)
 
 
 def nan_to_null(col) -> Column:
