@@ -68,9 +68,19 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    @staticmethod
+    def _balanced(df: DataFrame, partition_by) -> DataFrame:
+        """Group rows of a partition value into few tasks before a partitioned write.
+
+        The rebalance hint lets AQE split a skewed value (one busy day) across
+        tasks and merge small ones, so the write makes neither one huge task
+        nor a small file per task and value.
+        """
+        return df.hint("rebalance", *partition_by) if partition_by else df
+
     def replace(self, table: str, df: DataFrame, partition_by=None) -> str:
         path = self._next(table)
-        writer = df.write.mode("errorifexists")
+        writer = self._balanced(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -81,7 +91,7 @@ class Warehouse:
         if path is None:
             self.replace(table, df, partition_by)
             return
-        writer = df.write.mode("append")
+        writer = self._balanced(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
