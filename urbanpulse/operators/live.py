@@ -58,39 +58,78 @@ def _suffix(key="key") -> Column:
     return F.substring_index(F.col(key), ":", -1)
 
 
+def vehicle_fields(doc, as_of):
+    """(output columns, valid) of a vehicle location payload."""
+    lat, lat_ok = _number_or_default(doc, "latitude", 0.0)
+    lng, lng_ok = _number_or_default(doc, "longitude", 0.0)
+    speed, speed_ok = _optional_number(doc, "speed")
+    direction, dir_ok = _optional_number(doc, "direction")
+    ts, ts_ok = _time_or_default(doc, "timestamp", as_of)
+    cols = {"latitude": lat, "longitude": lng, "speed": speed, "direction": direction,
+            "timestamp": ts}
+    return cols, P.is_object(doc) & lat_ok & lng_ok & speed_ok & dir_ok & ts_ok
+
+
+def road_fields(doc, as_of):
+    """(output columns, valid) of a road condition payload."""
+    speed, speed_ok = _number_or_default(doc, "average_speed", 0.0)
+    k = P.kind(doc, "vehicle_count")
+    count = F.when(k == "absent", F.lit(0)).otherwise(P.as_long(doc, "vehicle_count")).cast("int")
+    level, level_ok = _text_or_default(doc, "congestion_level", "unknown")
+    ts, ts_ok = _time_or_default(doc, "timestamp", as_of)
+    cols = {"average_speed": speed, "vehicle_count": count, "congestion_level": level,
+            "timestamp": ts}
+    return cols, P.is_object(doc) & speed_ok & k.isin("absent", "integer") & level_ok & ts_ok
+
+
+def incident_fields(doc, as_of):
+    """(output columns, valid and active) of an incident payload."""
+    itype, itype_ok = _text_or_default(doc, "incident_type", "unknown")
+    sev, sev_ok = _text_or_default(doc, "severity", "unknown")
+    lat, lat_ok = _number_or_default(doc, "latitude", 0.0)
+    lng, lng_ok = _number_or_default(doc, "longitude", 0.0)
+    ts, ts_ok = _time_or_default(doc, "timestamp", as_of)
+    status = P.as_string(doc, "status")
+    active = (P.kind(doc, "status") == "string") & (status == "active")
+    cols = {"incident_type": itype, "latitude": lat, "longitude": lng, "severity": sev,
+            "status": status, "timestamp": ts}
+    return cols, P.is_object(doc) & active & itype_ok & sev_ok & lat_ok & lng_ok & ts_ok
+
+
+def summary_fields(doc, as_of):
+    """(output columns, valid) of the cached city summary payload."""
+    ok = P.is_object(doc)
+    cols = {}
+    for name in ("total_vehicles", "active_emergencies", "congested_roads"):
+        k = P.kind(doc, name)
+        ok = ok & ((k == "absent") | P.is_number(k))
+        cols[name] = F.when(k == "absent", F.lit(0)).otherwise(P.as_double(doc, name)).cast("int")
+    cols["average_city_speed"], speed_ok = _number_or_default(doc, "average_city_speed", 0.0)
+    cols["timestamp"], ts_ok = _time_or_default(doc, "timestamp", as_of)
+    return cols, ok & speed_ok & ts_ok
+
+
+def _docs(live: DataFrame, prefix: str) -> DataFrame:
+    return (live.where(F.col("key").startswith(prefix))
+            .select("key", P.parse(F.col("payload")).alias("doc")))
+
+
 def vehicle_locations(live: DataFrame, as_of, limit: int | None = 100) -> DataFrame:
     """Current vehicle positions: the first ``limit`` location keys, then invalid ones dropped."""
     keys = live.where(F.col("key").startswith(VEHICLE_PREFIX))
     if limit is not None:
         keys = keys.orderBy("key").limit(limit)
-    doc = P.parse(F.col("payload"))
-    d = keys.select("key", doc.alias("doc"))
-    lat, lat_ok = _number_or_default("doc", "latitude", 0.0)
-    lng, lng_ok = _number_or_default("doc", "longitude", 0.0)
-    speed, speed_ok = _optional_number("doc", "speed")
-    direction, dir_ok = _optional_number("doc", "direction")
-    ts, ts_ok = _time_or_default("doc", "timestamp", as_of)
-    valid = P.is_object("doc") & lat_ok & lng_ok & speed_ok & dir_ok & ts_ok
-    return d.where(valid).select(_suffix().alias("vehicle_id"), lat.alias("latitude"),
-                                 lng.alias("longitude"), speed.alias("speed"),
-                                 direction.alias("direction"), ts.alias("timestamp"))
+    cols, valid = vehicle_fields("doc", as_of)
+    return (keys.select("key", P.parse(F.col("payload")).alias("doc")).where(valid)
+            .select(_suffix().alias("vehicle_id"), *[c.alias(n) for n, c in cols.items()]))
 
 
 def road_entries(live: DataFrame, as_of) -> DataFrame:
     """Every valid live road entry; road_id is the key's text after the prefix."""
-    d = (live.where(F.col("key").startswith(ROAD_PREFIX))
-         .select("key", P.parse(F.col("payload")).alias("doc")))
-    speed, speed_ok = _number_or_default("doc", "average_speed", 0.0)
-    k = P.kind("doc", "vehicle_count")
-    count = F.when(k == "absent", F.lit(0)).otherwise(P.as_long("doc", "vehicle_count")).cast("int")
-    count_ok = k.isin("absent", "integer")
-    level, level_ok = _text_or_default("doc", "congestion_level", "unknown")
-    ts, ts_ok = _time_or_default("doc", "timestamp", as_of)
-    valid = P.is_object("doc") & speed_ok & count_ok & level_ok & ts_ok
+    cols, valid = road_fields("doc", as_of)
     road_id = F.expr(f"substring(key, {len(ROAD_PREFIX) + 1})")
-    return d.where(valid).select(road_id.alias("road_id"), speed.alias("average_speed"),
-                                 count.alias("vehicle_count"), level.alias("congestion_level"),
-                                 ts.alias("timestamp"))
+    return (_docs(live, ROAD_PREFIX).where(valid)
+            .select(road_id.alias("road_id"), *[c.alias(n) for n, c in cols.items()]))
 
 
 def road_traffic(live: DataFrame, road_id: str, as_of) -> DataFrame:
@@ -101,20 +140,9 @@ def road_traffic(live: DataFrame, road_id: str, as_of) -> DataFrame:
 
 def active_emergencies(live: DataFrame, as_of) -> DataFrame:
     """Live incidents whose status is exactly 'active' (case-sensitive)."""
-    d = (live.where(F.col("key").startswith(INCIDENT_PREFIX))
-         .select("key", P.parse(F.col("payload")).alias("doc")))
-    itype, itype_ok = _text_or_default("doc", "incident_type", "unknown")
-    sev, sev_ok = _text_or_default("doc", "severity", "unknown")
-    lat, lat_ok = _number_or_default("doc", "latitude", 0.0)
-    lng, lng_ok = _number_or_default("doc", "longitude", 0.0)
-    ts, ts_ok = _time_or_default("doc", "timestamp", as_of)
-    status = P.as_string("doc", "status")
-    is_active = (P.kind("doc", "status") == "string") & (status == "active")
-    valid = P.is_object("doc") & is_active & itype_ok & sev_ok & lat_ok & lng_ok & ts_ok
-    return d.where(valid).select(_suffix().alias("incident_id"), itype.alias("incident_type"),
-                                 lat.alias("latitude"), lng.alias("longitude"),
-                                 sev.alias("severity"), status.alias("status"),
-                                 ts.alias("timestamp"))
+    cols, valid = incident_fields("doc", as_of)
+    return (_docs(live, INCIDENT_PREFIX).where(valid)
+            .select(_suffix().alias("incident_id"), *[c.alias(n) for n, c in cols.items()]))
 
 
 def rank_emergencies(incidents: DataFrame, severity: str | None = None,
@@ -200,49 +228,43 @@ def activity_bounds(vehicles: DataFrame, incidents: DataFrame) -> DataFrame:
                    F.coalesce(F.max("longitude"), F.lit(lng0)).alias("max_longitude"))
 
 
-def cached_summary(live: DataFrame, as_of) -> DataFrame:
-    """The cached city summary when its entry is live and well-typed (0 or 1 row)."""
-    d = live.where(F.col("key") == SUMMARY_KEY).select(P.parse(F.col("payload")).alias("doc"))
-    ok = P.is_object("doc")
-    out = []
-    for name in ("total_vehicles", "active_emergencies", "congested_roads"):
-        k = P.kind("doc", name)
-        ok = ok & ((k == "absent") | P.is_number(k))
-        out.append(F.when(k == "absent", F.lit(0))
-                   .otherwise(P.as_double("doc", name)).cast("int").alias(name))
-    speed, speed_ok = _number_or_default("doc", "average_city_speed", 0.0)
-    ts, ts_ok = _time_or_default("doc", "timestamp", as_of)
-    return d.where(ok & speed_ok & ts_ok).select(
-        out[0], out[1], speed.alias("average_city_speed"), out[2], ts.alias("timestamp"),
-        F.lit("cached").alias("source"))
-
-
-def computed_summary(live: DataFrame, as_of) -> DataFrame:
-    """The city summary computed from live vehicles, incidents and roads (one row).
+def city_summary(live: DataFrame, as_of) -> DataFrame:
+    """The cached summary when live and valid, otherwise one computed from live state.
 
-    Each figure is a one-row aggregate used as a scalar subquery, so the
-    four aggregates run independently and nothing is joined.
+    One aggregation over the live entries computes every figure at once:
+    location keys, active incidents, mean valid vehicle speed, congested
+    roads, and the cached entry itself, so the state is read and reduced once.
     """
-    vehicles_all = vehicle_locations(live, as_of, limit=None)
-    n_keys = live.where(F.col("key").startswith(VEHICLE_PREFIX)).select(F.count("*")).scalar()
-    n_active = active_emergencies(live, as_of).select(F.count("*")).scalar()
-    speed = vehicles_all.select(F.coalesce(F.avg("speed"), F.lit(DEFAULT_CITY_SPEED))).scalar()
-    congested = road_entries(live, as_of).select(
-        F.count_if(F.col("congestion_level").isin("heavy", "severe"))).scalar()
-    return live.sparkSession.range(1).select(
-        n_keys.cast("int").alias("total_vehicles"), n_active.cast("int").alias("active_emergencies"),
-        speed.alias("average_city_speed"), congested.cast("int").alias("congested_roads"),
-        _at(as_of).cast("timestamp_ntz").alias("timestamp"), F.lit("computed").alias("source"))
-
-
-def city_summary(live: DataFrame, as_of) -> DataFrame:
-    """The cached summary when live and valid, otherwise the computed one."""
-    cols = ["total_vehicles", "active_emergencies", "average_city_speed", "congested_roads",
-            "timestamp", "source"]
-    both = (cached_summary(live, as_of).withColumn("_pref", F.lit(1))
-            .unionByName(computed_summary(live, as_of).withColumn("_pref", F.lit(0))))
-    best = both.agg(F.max_by(F.struct(*cols), "_pref").alias("_s"))
-    return best.select(*[F.col("_s")[c].alias(c) for c in cols])
+    d = live.select("key", P.parse(F.col("payload")).alias("doc"))
+    key = F.col("key")
+    vcols, vvalid = vehicle_fields("doc", as_of)
+    _, ivalid = incident_fields("doc", as_of)
+    rcols, rvalid = road_fields("doc", as_of)
+    scols, svalid = summary_fields("doc", as_of)
+    is_v, is_i = key.startswith(VEHICLE_PREFIX), key.startswith(INCIDENT_PREFIX)
+    is_r = key.startswith(ROAD_PREFIX)
+    cached = F.when((key == SUMMARY_KEY) & svalid, F.struct(*[c.alias(n) for n, c in scols.items()]))
+    one = d.agg(
+        F.count_if(is_v).cast("int").alias("n_vehicles"),
+        F.count_if(is_i & ivalid).cast("int").alias("n_active"),
+        F.avg(F.when(is_v & vvalid, vcols["speed"])).alias("mean_speed"),
+        F.count_if(is_r & rvalid & rcols["congestion_level"].isin("heavy", "severe"))
+        .cast("int").alias("n_congested"),
+        F.first(cached, ignorenulls=True).alias("cached"))
+    have = F.col("cached").isNotNull()
+    now = _at(as_of).cast("timestamp_ntz")
+    return one.select(
+        F.when(have, F.col("cached.total_vehicles")).otherwise(F.col("n_vehicles"))
+        .alias("total_vehicles"),
+        F.when(have, F.col("cached.active_emergencies")).otherwise(F.col("n_active"))
+        .alias("active_emergencies"),
+        F.when(have, F.col("cached.average_city_speed"))
+        .otherwise(F.coalesce(F.col("mean_speed"), F.lit(DEFAULT_CITY_SPEED)))
+        .alias("average_city_speed"),
+        F.when(have, F.col("cached.congested_roads")).otherwise(F.col("n_congested"))
+        .alias("congested_roads"),
+        F.when(have, F.col("cached.timestamp")).otherwise(now).alias("timestamp"),
+        F.when(have, F.lit("cached")).otherwise(F.lit("computed")).alias("source"))
 
 
 def serving_entries(vehicle_raw: DataFrame, roads: DataFrame, emergency_raw: DataFrame,

@@ -56,14 +56,15 @@ def state_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_write_time(writes: DataFrame):
-    """'Now' for replayed state: the newest write, as a scalar subquery column."""
-    return writes.select(F.max("written_at")).scalar()
+    """'Now' for replayed state: the newest write (one small aggregate, read as a literal
+    so time filters push down into the scan)."""
+    return writes.agg(F.max("written_at")).first()[0]
 
 
 def live_entries(spark: SparkSession, folder: str, as_of=None,
                  extra_seconds: int = REPLAY_EXTRA_SECONDS):
     writes = state_writes(spark, folder)
-    at = latest_write_time(writes) if as_of is None else F.lit(as_of)
+    at = latest_write_time(writes) if as_of is None else as_of
     return state.live_state_at(writes, at, extra_seconds), at
 
 
@@ -287,7 +288,7 @@ def lake_inventory(spark, folder):
 
 def lake_freshness(spark, folder, as_of=None, seconds: int = 300):
     files = lake_files(spark, folder)
-    at = files.select(F.max("modificationTime")).scalar() if as_of is None else as_of
+    at = files.agg(F.max("modificationTime")).first()[0] if as_of is None else as_of
     return audit.lake_freshness(files, at, seconds)
 
 
