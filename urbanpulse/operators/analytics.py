@@ -151,3 +151,76 @@ def topic_throughput(messages: DataFrame, topics, width: str = "30 seconds") ->
     active = sum((F.col(t) > 0).cast("int") for t in topics)
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *topics, "total", active.cast("int").alias("active_topics"))
+
+
+# Plausible air temperatures in °C; readings outside are sensor errors (e.g. -999).
+TEMPERATURE_RANGE = (-90.0, 60.0)
+
+
+def _hourly_by_district(df: DataFrame, measures: dict) -> DataFrame:
+    located = df.where(F.col("timestamp").isNotNull()).select(
+        rules.district(rules.latitude("location")).alias("district"),
+        F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour"),
+        rules.latitude("location").alias("_lat"),
+        *[expr.alias(name) for name, expr in measures.items()])
+    return (located.where(F.col("_lat").isNotNull())
+            .groupBy("district", "hour")
+            .agg(*[F.avg(name).alias(name) for name in measures]))
+
+
+def weather_traffic_correlation(traffic_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
+    """How weather and air quality move with traffic speed, per district and city-wide.
+
+    Camera speeds and weather readings are each averaged per district and
+    hour (partial aggregation, so the join afterwards is between two small
+    hourly tables), joined on (district, hour), and Pearson correlations of
+    mean speed with each weather measure are taken over the hours; the row
+    with district NULL covers every district-hour.
+    """
+    lo, hi = TEMPERATURE_RANGE
+    speed = _hourly_by_district(traffic_raw, {"mean_speed": F.col("speed")})
+    weather = _hourly_by_district(weather_raw, {
+        "temperature": F.when(F.col("temperature").between(lo, hi), F.col("temperature")),
+        "precipitation": F.col("precipitation"), "wind_speed": F.col("wind_speed"),
+        "air_quality_index": F.col("air_quality_index")})
+    hours = speed.join(weather, ["district", "hour"], "inner").where(F.col("mean_speed").isNotNull())
+    return (hours.rollup("district")
+            .agg(F.count("*").alias("hours"),
+                 F.corr("mean_speed", "precipitation").alias("speed_precipitation_corr"),
+                 F.corr("mean_speed", "air_quality_index").alias("speed_air_quality_corr"),
+                 F.corr("mean_speed", "temperature").alias("speed_temperature_corr"),
+                 F.corr("mean_speed", "wind_speed").alias("speed_wind_corr")))
+
+
+def traffic_speed_forecast(traffic_raw: DataFrame, cutoff, width: str = "5 minutes"
+                           ) -> DataFrame:
+    """Forecast each camera's window speeds after ``cutoff`` from its history before it.
+
+    The forecast for a window is the camera's mean window speed at the same
+    hour of day and weekday/weekend class before the cutoff, falling back to
+    the camera's overall mean, then the city mean.  It is scored on the
+    held-out windows: mean absolute error, the share of windows whose
+    congestion label is right, and the error of the camera-mean baseline.
+    The row with road_id NULL scores every camera together.
+    """
+    windows = road_conditions(traffic_raw, width).where(F.col("average_speed").isNotNull())
+    windows = windows.withColumns({
+        "hour": F.hour("window_start"),
+        "weekend": F.dayofweek("window_start").isin(1, 7)})
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    train = windows.where(F.col("window_start") < at)
+    test = windows.where(F.col("window_start") >= at)
+    profile = train.groupBy("road_id", "hour", "weekend").agg(
+        F.avg("average_speed").alias("profile_speed"))
+    camera = train.groupBy("road_id").agg(F.avg("average_speed").alias("camera_speed"))
+    city = train.select(F.avg("average_speed")).scalar()
+    scored = (test.join(profile, ["road_id", "hour", "weekend"], "left")
+              .join(camera, "road_id", "left")
+              .withColumn("forecast", F.coalesce("profile_speed", "camera_speed", city))
+              .withColumn("baseline", F.coalesce("camera_speed", city)))
+    right_label = (rules.road_congestion("forecast") == F.col("congestion_level")).cast("double")
+    return (scored.rollup("road_id")
+            .agg(F.count("*").alias("test_windows"),
+                 F.avg(F.abs(F.col("forecast") - F.col("average_speed"))).alias("mae"),
+                 F.avg(right_label).alias("label_accuracy"),
+                 F.avg(F.abs(F.col("baseline") - F.col("average_speed"))).alias("baseline_mae")))

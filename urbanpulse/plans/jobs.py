@@ -420,3 +420,19 @@ def rebuild_star(spark, folder, as_of: dt.datetime = BATCH_AS_OF, warehouse=None
     loads.load_raw_full(spark, landed(spark, folder), wh, as_of)
     counts = loads.rebuild_star(spark, wh, as_of)
     return counts.select("table_name", "row_count")
+
+
+# ---------------------------------------------------------------- advertised analyses
+
+FORECAST_CUTOFF = dt.datetime(2025, 12, 15)
+
+
+def weather_traffic_correlation(spark, folder):
+    """Correlation of mean camera speed with weather and air quality, per district."""
+    return analytics.weather_traffic_correlation(_clean(spark, folder, "traffic"),
+                                                 _clean(spark, folder, "weather"))
+
+
+def traffic_speed_forecast(spark, folder, cutoff: dt.datetime = FORECAST_CUTOFF):
+    """Held-out accuracy of a seasonal per-camera speed forecast."""
+    return analytics.traffic_speed_forecast(_clean(spark, folder, "traffic"), cutoff)
