@@ -116,3 +116,19 @@ def test_no_python_udfs_or_cartesian_products_in_batch_plans(spark, data_root):
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_ingested_since_is_midnight_based(spark):
+    rows = [(dt.datetime(2025, 12, 19, 0, 0),), (dt.datetime(2025, 12, 18, 23, 59, 59, 999999),)]
+    df = spark.createDataFrame(rows, "ingestion_time timestamp")
+    got = clean.ingested_since(df, dt.datetime(2025, 12, 20, 15, 0)).collect()
+    assert [r[0] for r in got] == [dt.datetime(2025, 12, 19, 0, 0)]
+
+
+def test_device_join_on_id_alone_multiplies_facts(spark):
+    from urbanpulse.operators.facts import with_device_key
+    facts = spark.createDataFrame([("e1", "D")], "event_id string, device_id string")
+    dims = spark.createDataFrame([(1, "D", "VEHICLE_SENSOR"), (2, "D", "GPS_TRACKER")],
+                                 "device_key bigint, device_id string, device_type string")
+    assert with_device_key(facts, dims, "VEHICLE_SENSOR").count() == 1
+    assert with_device_key(facts, dims, None).count() == 2

@@ -112,3 +112,27 @@ def test_road_stream_counts_each_row_once_and_skips_late_rows(spark, tmp_path):
     got = {r["window_start"].minute: (r["average_speed"], r["vehicle_count"])
            for r in windows.read_road_conditions(spark, out).collect()}
     assert got == {0: (15.0, 2), 40: (40.0, 2)}
+
+
+def test_dual_sink_writes_lake_and_state_for_one_feed(spark, data_root, tmp_path):
+    msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
+    src = str(tmp_path / "src")
+    split_files(msgs, src, 2, ["topic", "partition", "offset"])
+    stream = spark.readStream.schema(MESSAGE).parquet(src)
+    lake, ckpt, st = str(tmp_path / "lake"), str(tmp_path / "ckpt"), str(tmp_path / "state")
+    await_all(ingest.dual_sink(stream, "vehicle", lake, ckpt, st), 600)
+    vehicle = msgs.where(F.col("topic") == "vehicle_data")
+    assert spark.read.parquet(lake).count() == vehicle.count()
+    want = state.arrival_latest(route_state(vehicle))
+    assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == \
+        sorted(map(tuple, want.collect()))
+
+
+def test_state_counts_by_pattern(spark):
+    # made-up live keys for the test
+    live = spark.createDataFrame([("vehicle:location:a",), ("vehicle:location:b",), ("gps:x",)],
+                                 "key string")
+    from urbanpulse.operators.audit import state_counts
+    got = {r["family"]: r["entry_count"]
+           for r in state_counts(live, {"vehicles": "vehicle:location:%"}).collect()}
+    assert got == {"vehicles": 2, "total": 3}

@@ -155,8 +155,16 @@ def warn_payload_issues(report: DataFrame) -> int:
     return row["issue_count"]
 
 
-def state_counts(live: DataFrame) -> DataFrame:
-    """Live keys per family (text before the first ':'), plus a NULL-family total."""
+def state_counts(live: DataFrame, patterns: dict | None = None) -> DataFrame:
+    """Live keys per family (text before the first ':'), plus a NULL-family total.
+
+    With ``patterns`` ({name: SQL LIKE pattern}) the rows are instead one per
+    pattern with its count of matching keys, plus the total.
+    """
+    if patterns:
+        one = live.agg(*[F.count_if(F.col("key").like(p)).alias(n) for n, p in patterns.items()],
+                       F.count("*").alias("total"))
+        return one.unpivot([], [*patterns, "total"], "family", "entry_count")
     return (live.select(F.substring_index("key", ":", 1).alias("family"))
             .rollup("family").agg(F.count("*").alias("entry_count")))
 

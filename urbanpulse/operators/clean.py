@@ -59,3 +59,29 @@ def clean_feed(landed: DataFrame, feed: Feed | str) -> DataFrame:
 def coerce_numerics(df: DataFrame, columns) -> DataFrame:
     """Text measures → double, anything unreadable or NaN → NULL."""
     return df.withColumns({c: nan_to_null(F.col(c).try_cast("double")) for c in columns})
+
+
+def parse_timestamps(df: DataFrame, column: str = "timestamp") -> DataFrame:
+    """ISO event-time text → timestamp_ntz, value by value; unreadable text is NULL, rows stay."""
+    return df.withColumn(column, parse_event_time(column))
+
+
+def dedupe_by_id(df: DataFrame, order_by=LANDING_ORDER) -> DataFrame:
+    """Keep the first row for each id under ``order_by`` (the first landing by default)."""
+    return first_landing(df, order_by)
+
+
+def ingested_since(df: DataFrame, as_of, days: int = 1, column: str = "ingestion_time"
+                   ) -> DataFrame:
+    """Rows ingested since midnight ``days`` days before ``as_of``'s date (not a rolling window)."""
+    start = F.date_sub(F.to_date(F.lit(as_of)), days).cast("timestamp")
+    return df.where(F.col(column) >= start)
+
+
+def split_location(df: DataFrame, drop_missing: bool = False) -> DataFrame:
+    """Add latitude (element 0) and longitude (element 1); dimensions drop incomplete pairs,
+    facts keep the row with NULL coordinates."""
+    from urbanpulse.functions import rules
+    out = df.withColumns({"latitude": rules.latitude("location"),
+                          "longitude": rules.longitude("location")})
+    return out.where(F.col("latitude").isNotNull()) if drop_missing else out

@@ -82,31 +82,56 @@ def unseen_events(facts: DataFrame, existing: DataFrame, feed: str) -> DataFrame
     return facts.join(old, cond, "left_anti")
 
 
+def with_time_key(df: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Left join on the calendar hour; the calendar has a fixed size, so it is broadcast."""
+    cal = dim_time.select(F.col("timestamp_value").alias("time_hour"), "time_key")
+    return df.join(F.broadcast(cal), "time_hour", "left")
+
+
+def with_location_key(df: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Left join on the exact coordinate pair.  The dimension grows with the data, so
+    no broadcast is forced; AQE broadcasts it while small and splits skewed points."""
+    return df.join(dim_location.select("latitude", "longitude", "location_key"),
+                   ["latitude", "longitude"], "left")
+
+
+def with_device_key(df: DataFrame, dim_device: DataFrame, device_type: str | None) -> DataFrame:
+    """Left join on device id and type.  ``device_type=None`` joins on the id alone, which
+    multiplies a fact by the number of feeds its device reports on."""
+    devices = dim_device if device_type is None else \
+        dim_device.where(F.col("device_type") == device_type)
+    return df.join(devices.select("device_id", "device_key"), "device_id", "left")
+
+
+def with_vehicle_key(df: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+    """Left join of the event id to vehicle_id (a shuffle join: the dimension is fact-sized)."""
+    return df.join(dim_vehicle.select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
+
+
+def with_weather_key(df: DataFrame, dim_weather: DataFrame) -> DataFrame:
+    """Left join on the mapped condition code; the nine-row lookup is broadcast."""
+    return df.join(F.broadcast(dim_weather.select("condition_code", "weather_condition_key")),
+                   "condition_code", "left")
+
+
+def with_incident_key(df: DataFrame, dim_incident: DataFrame) -> DataFrame:
+    """Left join on the mapped incident code; the nine-row lookup is broadcast."""
+    return df.join(F.broadcast(dim_incident.select("incident_code", "incident_type_key")),
+                   "incident_code", "left")
+
+
 def with_surrogate_keys(facts: DataFrame, feed: str, dims: dict) -> DataFrame:
-    """Resolve natural keys to the stored dimension keys; a miss keeps the event.
-
-    The calendar and the two lookup tables are fixed-size and broadcast; the
-    location, device and vehicle dimensions grow with the data, so their joins
-    are left to the planner (AQE broadcasts them only while they are small).
-    Devices are matched on id *and* type, so a device seen on several feeds
-    never multiplies the facts.
-    """
+    """Resolve the natural keys of ``feed``'s facts to stored dimension keys; a miss
+    keeps the event with a NULL key.  Devices match on id and type, so a device seen
+    on several feeds never multiplies the facts."""
     from urbanpulse.schemas import FEEDS
-    out = facts.join(F.broadcast(dims["dim_time"].select(
-        F.col("timestamp_value").alias("time_hour"), "time_key")), "time_hour", "left")
-    out = out.join(dims["dim_location"].select("latitude", "longitude", "location_key"),
-                   ["latitude", "longitude"], "left")
-    devices = (dims["dim_device"].where(F.col("device_type") == FEEDS[feed].device_type)
-               .select("device_id", "device_key"))
-    out = out.join(devices, "device_id", "left")
+    out = with_time_key(facts, dims["dim_time"])
+    out = with_location_key(out, dims["dim_location"])
+    out = with_device_key(out, dims["dim_device"], FEEDS[feed].device_type)
     if feed == "vehicle":
-        out = out.join(dims["dim_vehicle"].select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
+        out = with_vehicle_key(out, dims["dim_vehicle"])
     if feed == "weather":
-        out = out.join(F.broadcast(dims["dim_weather_condition"]
-                                   .select("condition_code", "weather_condition_key")),
-                       "condition_code", "left")
+        out = with_weather_key(out, dims["dim_weather_condition"])
     if feed == "emergency":
-        out = out.join(F.broadcast(dims["dim_incident_type"]
-                                   .select(F.col("incident_code"), "incident_type_key")),
-                       "incident_code", "left")
+        out = with_incident_key(out, dims["dim_incident_type"])
     return out

@@ -53,6 +53,23 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return arrival_latest(log)
 
 
+def dual_sink(messages: DataFrame, feed: str, lake_path: str, checkpoint_root: str,
+              state_dir: str | None = None, trigger=None) -> list:
+    """One feed's messages to its lake folder and, optionally, to a state table.
+
+    Each sink is its own query with its own checkpoint, so either can fail or
+    restart without the other.
+    """
+    topic = messages.where(F.col("topic") == FEEDS[feed].topic)
+    queries = [write_lake(decode_events(topic, feed, keep=MESSAGE_IDENTITY), lake_path,
+                          f"{checkpoint_root}/lake-{feed}", trigger)]
+    if state_dir is not None:
+        entries = route_state(topic).select(*STATE_SCHEMA.fieldNames())
+        queries.append(write_state(entries, state_dir, f"{checkpoint_root}/state-{feed}",
+                                   trigger))
+    return queries
+
+
 def ingest_feeds(messages: DataFrame, lake_root: str, checkpoint_root: str,
                  state_dir: str | None = None, trigger=None) -> list:
     """Start the lake query of every feed and, optionally, the state query."""
