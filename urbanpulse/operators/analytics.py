@@ -25,12 +25,14 @@ def speed_by_hour(vehicle_facts: DataFrame, as_of: dt.date, days: int = 30) -> D
 
     A fact with a calendar hour is exactly a fact that joins to the
     calendar, so the inner join is a filter here; the aggregate is partial
-    per task, then one small shuffle of at most 24 groups per task.
+    per task, then one small shuffle of at most 24 groups per task.  The
+    result has at most 24 rows, so it is ordered in one partition instead of
+    range-partitioning it (which would cost a sampling job).
     """
     return (_recent(vehicle_facts, as_of, days)
             .groupBy(F.hour("time_hour").alias("hour"))
             .agg(F.avg("speed").alias("avg_speed"), F.count("*").alias("event_count"))
-            .orderBy("hour"))
+            .coalesce(1).sortWithinPartitions("hour"))
 
 
 def zone_speed_by_hour(vehicle_facts: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:

@@ -16,6 +16,34 @@ from pyspark.sql.streaming import StreamingQuery
 log = logging.getLogger("urbanpulse.streaming")
 
 
+class state_partitions:
+    """Run a query's first start with ``n`` shuffle partitions.
+
+    A stateful stream fixes its state-store partition count at its first
+    start (it is kept in the checkpoint), so it is chosen explicitly here,
+    and the session setting is restored afterwards.
+    """
+
+    def __init__(self, spark, n: int | None):
+        self.spark, self.n, self.old = spark, n, None
+
+    def __enter__(self):
+        if self.n:
+            self.old = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        if self.n:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.old)
+        return False
+
+
+def default_state_partitions(spark) -> int:
+    """One state partition per core the cluster offers."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _trigger(writer, trigger):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
@@ -56,8 +84,12 @@ def tolerant(write, what: str):
 
 def write_batches(stream: DataFrame, path: str, checkpoint: str, trigger=None,
                   output_mode: str = "update", transform=None, keep_going: bool = False,
-                  name: str | None = None) -> StreamingQuery:
-    """Stream → one folder per micro-batch, optionally transformed per batch first."""
+                  name: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Stream → one folder per micro-batch, optionally transformed per batch first.
+
+    ``partitions`` sets the state-store partitions of a stateful stream at its
+    first start (default: the cluster's cores).
+    """
     base = batch_table_writer(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +100,9 @@ def write_batches(stream: DataFrame, path: str, checkpoint: str, trigger=None,
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    spark = stream.sparkSession
+    with state_partitions(spark, partitions or default_state_partitions(spark)):
+        return _trigger(writer, trigger).start()
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
