@@ -132,3 +132,48 @@ def test_device_join_on_id_alone_multiplies_facts(spark):
                                  "device_key bigint, device_id string, device_type string")
     assert with_device_key(facts, dims, "VEHICLE_SENSOR").count() == 1
     assert with_device_key(facts, dims, None).count() == 2
+
+
+def test_coerce_numerics(spark):
+    df = spark.createDataFrame([("2024",), ("2024.0",), ("x",), ("NaN",)], "year string")
+    got = [r[0] for r in clean.coerce_numerics(df, {"year": "int"}).collect()]
+    assert got == [2024, 2024, None, None]
+
+
+def test_calendar_ends_before_the_last_day_of_2025(spark):
+    from urbanpulse.operators.dimensions import dim_time, time_hour
+    rows = [(dt.datetime(2025, 12, 30, 23, 59),), (dt.datetime(2025, 12, 31, 0, 0),),
+            (dt.datetime(2022, 12, 31, 23, 59),)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    assert [r[0] for r in df.select(time_hour("t")).collect()] == \
+        [dt.datetime(2025, 12, 30, 23, 0), None, None]
+    cal = dim_time(spark)
+    assert cal.count() == 26280 and cal.select("time_key").distinct().count() == 26280
+
+
+def test_merging_a_device_twice_sets_the_maintenance_date(spark):
+    from urbanpulse.operators.dimensions import merge_devices
+    as_of = dt.datetime(2025, 12, 20, 12, 0)
+    target = spark.createDataFrame(
+        [(7, "A", "GPS_TRACKER", "INACTIVE", False, None, None, None, dt.datetime(2025, 1, 1))],
+        "device_key bigint, device_id string, device_type string, device_status string, "
+        "is_active boolean, last_maintenance_date date, installation_date date, "
+        "firmware_version string, created_at timestamp_ntz")
+    source = spark.createDataFrame([("B", "GPS_TRACKER"), ("A", "GPS_TRACKER")],
+                                   "device_id string, device_type string")
+    once = {r["device_id"]: r for r in merge_devices(target, source, as_of).collect()}
+    assert once["A"]["last_maintenance_date"] == as_of.date() and once["A"]["device_key"] == 7
+    assert once["A"]["device_status"] == "ACTIVE" and once["B"]["last_maintenance_date"] is None
+    assert once["B"]["device_key"] == 8
+    again = {r["device_id"]: r for r in
+             merge_devices(spark.createDataFrame(list(once.values()), target.schema), source,
+                           as_of).collect()}
+    assert again["B"]["last_maintenance_date"] == as_of.date() and again["B"]["device_key"] == 8
+
+
+def test_unseen_events_match_null_times(spark):
+    from urbanpulse.operators.facts import unseen_events
+    facts = spark.createDataFrame([("e1", None), ("e2", dt.datetime(2025, 1, 1))],
+                                  "event_id string, event_timestamp timestamp_ntz")
+    stored = spark.createDataFrame([("e1", None)], "event_id string, event_timestamp timestamp_ntz")
+    assert [r[0] for r in unseen_events(facts, stored, "vehicle").collect()] == ["e2"]

@@ -57,8 +57,14 @@ def clean_feed(landed: DataFrame, feed: Feed | str) -> DataFrame:
 
 
 def coerce_numerics(df: DataFrame, columns) -> DataFrame:
-    """Text measures → double, anything unreadable or NaN → NULL."""
-    return df.withColumns({c: nan_to_null(F.col(c).try_cast("double")) for c in columns})
+    """Measures held as text → numbers; unreadable text or NaN → NULL.
+
+    ``columns`` maps a column to its type ("double" or "int"), or lists
+    columns to make double.  Integers go through double, so "2024.0" is 2024.
+    """
+    types = columns if isinstance(columns, dict) else {c: "double" for c in columns}
+    return df.withColumns({c: nan_to_null(F.col(c).try_cast("double")).try_cast(t)
+                           for c, t in types.items()})
 
 
 def parse_timestamps(df: DataFrame, column: str = "timestamp") -> DataFrame:

@@ -68,17 +68,17 @@ def time_hour(event_time, start: dt.datetime = CALENDAR_START,
                   hour)
 
 
-# Weather conditions: code, name, category, severity level, severe flag, description.
+# Weather conditions: code, name, category, description, severity level, severe.
 WEATHER_CONDITIONS = [
-    ("CLEAR", "Clear Sky", "CLEAR", 1, False, "Clear skies with good visibility"),
-    ("PARTLY_CLOUDY", "Partly Cloudy", "CLOUDY", 2, False, "Partly cloudy conditions"),
-    ("CLOUDY", "Cloudy", "CLOUDY", 2, False, "Overcast cloudy conditions"),
-    ("LIGHT_RAIN", "Light Rain", "RAINY", 3, False, "Light rain showers"),
-    ("HEAVY_RAIN", "Heavy Rain", "RAINY", 4, True, "Heavy rainfall"),
-    ("THUNDERSTORM", "Thunderstorm", "STORMY", 5, True, "Thunderstorm with lightning"),
-    ("SNOW", "Snow", "SNOWY", 4, True, "Snow fall"),
-    ("FOG", "Fog", "FOGGY", 4, True, "Dense fog with poor visibility"),
-    ("WINDY", "Windy", "WINDY", 3, False, "Strong winds"),
+    ("CLEAR", "Clear Sky", "CLEAR", "Clear skies with good visibility", 1, False),
+    ("PARTLY_CLOUDY", "Partly Cloudy", "CLOUDY", "Some clouds, generally pleasant", 2, False),
+    ("CLOUDY", "Cloudy", "CLOUDY", "Overcast skies", 2, False),
+    ("LIGHT_RAIN", "Light Rain", "RAINY", "Light precipitation", 3, False),
+    ("HEAVY_RAIN", "Heavy Rain", "RAINY", "Heavy precipitation affecting visibility", 4, True),
+    ("THUNDERSTORM", "Thunderstorm", "STORMY", "Severe weather with lightning", 5, True),
+    ("SNOW", "Snow", "SNOWY", "Snow precipitation", 4, True),
+    ("FOG", "Fog", "FOGGY", "Reduced visibility due to fog", 4, True),
+    ("WINDY", "Windy", "WINDY", "High wind conditions", 3, False),
 ]
 
 # Incident types: code, name, category, priority, target response minutes,
@@ -98,12 +98,10 @@ INCIDENT_TYPES = [
 
 def dim_weather_condition(spark: SparkSession) -> DataFrame:
     rows = [(i + 1, *r) for i, r in enumerate(WEATHER_CONDITIONS)]
-    df = spark.createDataFrame(
+    return spark.createDataFrame(
         rows, "weather_condition_key bigint, condition_code string, condition_name string, "
-              "condition_category string, severity_level int, is_severe boolean, "
-              "description string")
-    return df.select("weather_condition_key", "condition_code", "condition_name",
-                     "condition_category", "description", "severity_level", "is_severe")
+              "condition_category string, description string, severity_level int, "
+              "is_severe boolean")
 
 
 def dim_incident_type(spark: SparkSession) -> DataFrame:
@@ -240,7 +238,7 @@ def merge_devices(target: DataFrame, source: DataFrame, as_of: dt.datetime) -> D
                    F.lit(None).cast("string").alias("firmware_version"),
                    F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
     new = append_keys(new, "device_key", keys, target)
-    return merged_existing.unionByName(new, allowMissingColumns=True)
+    return merged_existing.unionByName(new, allowMissingColumns=True).select(*target.columns)
 
 
 def merge_vehicles(target: DataFrame, source: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -263,4 +261,4 @@ def merge_vehicles(target: DataFrame, source: DataFrame, as_of: dt.datetime) ->
            .select("vehicle_id", *attrs, F.lit(True).alias("is_active"),
                    F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
     new = append_keys(new, "vehicle_key", ["vehicle_id"], target)
-    return merged_existing.unionByName(new, allowMissingColumns=True)
+    return merged_existing.unionByName(new, allowMissingColumns=True).select(*target.columns)
