@@ -77,3 +77,26 @@ def test_forecast_scores_match_pandas(spark, data_root):
     assert abs(got[None]["mae"] - test["err"].mean()) < 1e-9
     assert len(got) == test["road_id"].nunique() + 1
     assert pd.notna(city)
+
+
+def test_vehicle_history_matches_run_length_encoding(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    attrs = ["make", "model", "year", "fuel_type"]
+    raw = jobs.clean_vehicle_feed(spark, folder).toPandas()
+    raw = raw[raw["device_id"].notna() & raw["timestamp"].notna()].dropna(subset=attrs)
+    want = []
+    for dev, part in raw.sort_values(["timestamp", "id"]).groupby("device_id", sort=False):
+        prev, version = None, 0
+        for _, r in part.iterrows():
+            cur = tuple(r[a] for a in attrs)
+            if cur != prev:
+                version += 1
+                want.append([dev, version, *cur, r["timestamp"], 0])
+                prev = cur
+            want[-1][-1] += 1
+    got = jobs.vehicle_dimension_history(spark, folder).toPandas()
+    have = sorted((r.vehicle_id, r.version, r.make, r.model, r.year, r.fuel_type,
+                   r.valid_from, r.readings) for r in got.itertuples())
+    assert have == sorted(tuple(w) for w in want)
+    cur = got[got["is_current"]]
+    assert len(cur) == got["vehicle_id"].nunique()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import rules
@@ -262,3 +262,49 @@ def merge_vehicles(target: DataFrame, source: DataFrame, as_of: dt.datetime) ->
                    F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
     new = append_keys(new, "vehicle_key", ["vehicle_id"], target)
     return merged_existing.unionByName(new, allowMissingColumns=True).select(*target.columns)
+
+
+HISTORY_ATTRIBUTES = ("make", "model", "year", "fuel_type")
+
+
+def _run_starts(df: DataFrame, window, attrs) -> DataFrame:
+    """Number the runs of equal attributes in ``window`` order (1, 2, ...)."""
+    current = F.struct(*attrs)
+    prev = F.lag(current).over(window)
+    start = (prev.isNull() | (prev != current)).cast("int")
+    return df.withColumn("_start", start).withColumn(
+        "_run", F.sum("_start").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def vehicle_history(vehicle_raw: DataFrame, attrs=HISTORY_ATTRIBUTES) -> DataFrame:
+    """Versioned (type-2) rows of each vehicle's attributes over event time.
+
+    A new version starts whenever a device's attributes differ from its
+    previous reading (readings with a missing attribute are gaps, not
+    changes).  Runs are first found inside each (device, hour) — a bounded
+    group even for a device that sends a large share of all readings — and
+    then stitched across hours over one row per run, so no window ever holds
+    a device's raw readings.
+    """
+    attrs = list(attrs)
+    rows = (vehicle_raw.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+            .where(F.greatest(*[F.col(a).isNull() for a in attrs]) == F.lit(False))
+            .select("device_id", "timestamp", "id", *attrs,
+                    F.date_trunc("hour", "timestamp").alias("_bucket")))
+    within = Window.partitionBy("device_id", "_bucket").orderBy("timestamp", "id")
+    runs = (_run_starts(rows, within, attrs)
+            .groupBy("device_id", "_bucket", "_run")
+            .agg(*[F.first(a).alias(a) for a in attrs],
+                 F.min("timestamp").alias("_from"), F.max("timestamp").alias("_last"),
+                 F.count("*").alias("_n")))
+    across = Window.partitionBy("device_id").orderBy("_from", "_bucket", "_seq")
+    versions = (_run_starts(runs.withColumnRenamed("_run", "_seq"), across, attrs)
+                .groupBy("device_id", F.col("_run").alias("version"))
+                .agg(*[F.first(a).alias(a) for a in attrs],
+                     F.min("_from").alias("valid_from"), F.max("_last").alias("last_seen"),
+                     F.sum("_n").alias("readings")))
+    order = Window.partitionBy("device_id").orderBy("version")
+    return versions.select(
+        F.col("device_id").alias("vehicle_id"), F.col("version").cast("int").alias("version"),
+        *attrs, "valid_from", F.lead("valid_from").over(order).alias("valid_to"),
+        F.lead("valid_from").over(order).isNull().alias("is_current"), "last_seen", "readings")

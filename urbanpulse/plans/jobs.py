@@ -436,3 +436,8 @@ def weather_traffic_correlation(spark, folder):
 def traffic_speed_forecast(spark, folder, cutoff: dt.datetime = FORECAST_CUTOFF):
     """Held-out accuracy of a seasonal per-camera speed forecast."""
     return analytics.traffic_speed_forecast(_clean(spark, folder, "traffic"), cutoff)
+
+
+def vehicle_dimension_history(spark, folder):
+    """Type-2 history of each vehicle's make, model, year and fuel type over event time."""
+    return dimensions.vehicle_history(_clean(spark, folder, "vehicle"))
