@@ -177,3 +177,20 @@ def test_unseen_events_match_null_times(spark):
                                   "event_id string, event_timestamp timestamp_ntz")
     stored = spark.createDataFrame([("e1", None)], "event_id string, event_timestamp timestamp_ntz")
     assert [r[0] for r in unseen_events(facts, stored, "vehicle").collect()] == ["e2"]
+
+
+def test_scans_read_only_the_columns_a_job_uses(spark, data_root):
+    import os
+    import re
+    from urbanpulse.plans import jobs
+    folder = os.path.join(data_root, "sf0.001")
+    cases = {"speed_by_hour": {"make", "model", "fuel_type", "direction", "location"},
+             "raw_summary": {"timestamp", "location", "device_id"},
+             "dim_location": {"timestamp", "device_id"},
+             "topic_throughput": {"value", "key"}}
+    for name, unread in cases.items():
+        plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        schemas = " ".join(re.findall(r"ReadSchema: (struct<.*)", plan))
+        assert schemas, name
+        read = set(re.findall(r"([A-Za-z_]+):", schemas))
+        assert not (read & unread), (name, read & unread)
