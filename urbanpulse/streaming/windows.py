@@ -67,18 +67,20 @@ def road_conditions_stream(camera_rows: DataFrame, width: str = "5 minutes",
     """Camera rows in landing order → per camera and window: mean speed, distinct devices.
 
     Event time drives a watermark ``lateness`` behind the newest event seen;
-    a repeated id is dropped while it is within the watermark, and rows older
-    than the watermark are late and ignored, so state stays bounded.
+    a repeated id is dropped while it is within the watermark (its first
+    landing wins, even one without a camera), and rows older than the
+    watermark are late and ignored, so state stays bounded.
     Distinct devices per window are an exact set (streams allow no
     ``count(distinct)``); a set holds at most the devices one camera sees in
     one window.
     """
     ts = parse_event_time("timestamp")
-    rows = (camera_rows.where(F.col("id").isNotNull() & F.col("camera_id").isNotNull())
+    rows = (camera_rows.where(F.col("id").isNotNull())
             .withColumn("event_time", ts.cast("timestamp"))
             .where(F.col("event_time").isNotNull())
             .withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(["id"]))
+            .dropDuplicatesWithinWatermark(["id"])
+            .where(F.col("camera_id").isNotNull()))
     return (rows.groupBy(F.col("camera_id").alias("road_id"),
                          F.window("event_time", width).alias("w"))
             .agg(F.avg(F.when(~F.isnan("speed"), F.col("speed"))).alias("average_speed"),
