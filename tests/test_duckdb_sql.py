@@ -5,9 +5,9 @@ import os
 import pytest
 
 from compare import diff, duck, duck_rows, normalize, spark_rows
-from urbanpulse.plans import jobs, reference_sql
+from urbanpulse.plans import duckdb_sql, jobs
 
-SQL = reference_sql.all_sql()
+SQL = duckdb_sql.all_sql()
 FOLDERS = ("sf0.001", "odd")
 
 
