@@ -54,7 +54,6 @@ def test_route_state_rules(spark):
 
 
 def test_latest_by_event_time_matches_brute_force(spark, data_root):
-    from urbanpulse.functions.timeparse import parse_event_time
     from urbanpulse.operators.state import route_state
     msgs = jobs.messages(spark, folder(data_root))
     entries = route_state(msgs, with_event_time=True).toPandas()
@@ -66,7 +65,6 @@ def test_latest_by_event_time_matches_brute_force(spark, data_root):
     assert sorted(got.index) == sorted(want.index)
     joined = got.join(want, rsuffix="_w")
     assert (joined["payload"] == joined["payload_w"]).all()
-    assert parse_event_time is not None
 
 
 def test_serving_entries_match_brute_force(spark, data_root):

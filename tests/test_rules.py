@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from urbanpulse.functions import rules
 from urbanpulse.functions.timeparse import parse_event_time, parse_iso_time
 from urbanpulse.operators import clean

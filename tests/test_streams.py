@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from urbanpulse.operators import analytics, state
@@ -14,8 +15,7 @@ from urbanpulse.streaming.sinks import await_all
 
 def split_files(df, target, parts, order):
     """Write ``df`` as ``parts`` files in ``order``, one append per part."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql").sql.Window.orderBy(*order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     for p in range(1, parts + 1):
         (ranked.where(F.col("_part") == p).drop("_part").coalesce(1)
          .write.mode("append").parquet(target))
