@@ -136,3 +136,26 @@ def test_state_counts_by_pattern(spark):
     got = {r["family"]: r["entry_count"]
            for r in state_counts(live, {"vehicles": "vehicle:location:%"}).collect()}
     assert got == {"vehicles": 2, "total": 3}
+
+
+def test_compacted_state_reads_the_same(spark, data_root, tmp_path):
+    msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
+    src, st, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    split_files(msgs.where(F.col("offset") % 3 != 0), src, 2, ["topic", "partition", "offset"])
+
+    def run():
+        stream = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(src)
+        entries = route_state(stream).select(*ingest.STATE_SCHEMA.fieldNames())
+        await_all([ingest.write_state(entries, st, ckpt)], 600)
+
+    run()
+    before = sorted(map(tuple, ingest.read_state(spark, st).collect()))
+    base = ingest.compact_state(spark, st)
+    assert base is not None
+    assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == before
+    split_files(msgs.where(F.col("offset") % 3 == 0), src, 2, ["topic", "partition", "offset"])
+    run()
+    want = sorted(map(tuple, state.arrival_latest(route_state(msgs)).collect()))
+    assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == want
+    assert ingest.compact_state(spark, st) > base
+    assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == want

@@ -47,10 +47,66 @@ def write_state(entries: DataFrame, state_dir: str, checkpoint: str, trigger=Non
                          transform=_changed_keys, keep_going=keep_going, name=None)
 
 
+def _latest_base(spark: SparkSession, state_dir: str) -> int | None:
+    """The newest compacted snapshot (``base=<last batch folded in>``), if any."""
+    from urbanpulse.sources.warehouse import _hadoop
+    fs, p = _hadoop(spark, state_dir)
+    if not fs.exists(p):
+        return None
+    bases = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("base=") and name[5:].isdigit():
+            mfs, marker = _hadoop(spark, f"{state_dir}/{name}/_SUCCESS")
+            if mfs.exists(marker):
+                bases.append(int(name[5:]))
+    return max(bases) if bases else None
+
+
+def _state_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Entries since the newest snapshot: the snapshot itself plus later batches."""
+    log = read_batches(spark, state_dir, STATE_SCHEMA)
+    base = _latest_base(spark, state_dir)
+    if base is None:
+        return log.drop("batch")
+    snapshot = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/base={base}")
+    return snapshot.unionByName(log.where(F.col("batch") > base).drop("batch"))
+
+
+def _latest_entries(log: DataFrame) -> DataFrame:
+    order = F.struct("written_at", "topic", "partition", "offset")
+    row = F.struct(*[c for c in STATE_SCHEMA.fieldNames() if c != "key"])
+    return (log.groupBy("key").agg(F.max_by(row, order).alias("_w"))
+            .select("key", *[F.col(f"_w.{c}").alias(c) for c in STATE_SCHEMA.fieldNames()
+                             if c != "key"]))
+
+
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The state: per key the entry of the latest arrival over all written batches."""
+    return arrival_latest(_state_log(spark, state_dir))
+
+
+def compact_state(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the change log into a snapshot readers start from; returns its batch id.
+
+    The snapshot holds one row per key (the latest arrival) and is named by
+    the last batch it covers, so later batches still apply on top and a rerun
+    rewrites the same snapshot.  Older batch folders stay where they are;
+    readers simply skip them.
+    """
     log = read_batches(spark, state_dir, STATE_SCHEMA)
-    return arrival_latest(log)
+    last = log.agg(F.max("batch")).first()[0]
+    if last is None or last == _latest_base(spark, state_dir):
+        return _latest_base(spark, state_dir)
+    base = _latest_base(spark, state_dir)
+    if base is not None:
+        covered = log.where((F.col("batch") > base) & (F.col("batch") <= last)).drop("batch")
+        current = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/base={base}") \
+            .unionByName(covered)
+    else:
+        current = log.where(F.col("batch") <= last).drop("batch")
+    _latest_entries(current).write.mode("overwrite").parquet(f"{state_dir}/base={last}")
+    return last
 
 
 def dual_sink(messages: DataFrame, feed: str, lake_path: str, checkpoint_root: str,
