@@ -15,11 +15,11 @@ def test_event_time_accepts_iso_forms_and_nulls_junk(spark):
     rows = [("2025-12-01T07:18:19",), ("2025-12-01T07:18:19.448825",), ("2025-12-01T07:18:19Z",),
             ("2025-12-01 07:18:19+00:00",), ("2025-13-45T99:00:00",), ("N/A",), ("",),
             ("1762000000",), (None,), ("2025-12-01T07:18:19.1234567",), ("2025-12-01",),
-            ("2025-12-01T07:18:19+01:00",)]
+            ("2025-12-01T07:18:19+01:00",), ("2025-12-01T07:18:19\n",)]
     got = col_values(spark, rows, "s string", parse_event_time("s"))
     base = dt.datetime(2025, 12, 1, 7, 18, 19)
     assert got[:4] == [base, base.replace(microsecond=448825), base, base]
-    assert got[4:] == [None] * 8
+    assert got[4:] == [None] * 9
 
 
 def test_iso_time_drops_any_offset(spark):

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: a date, 'T' or one space, hh:mm:ss, an optional
 # fraction of up to six digits, and an optional UTC suffix ('Z' or '+00:00').
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)?$"
+# '\z' anchors at the very end, so a trailing newline does not match.
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)?\z"
 UTC_SUFFIX = r"(Z|\+00:00)$"
 
 # ISO date-time text in cached payloads: the same shape with any offset,
 # which is dropped without shifting the clock.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 ANY_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 
