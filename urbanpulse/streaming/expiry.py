@@ -11,7 +11,10 @@ from __future__ import annotations
 
 
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,11 @@ STATE_SCHEMA = T.StructType([
     T.StructField("expires_at", T.TimestampType())])
 _EPOCH = pd.Timestamp("1970-01-01")
 
+# The per-key state function runs in Python workers.  Pickling this module by
+# value ships the function with the query, so executors need no copy of the
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _ms(ts) -> int:
     return int((pd.Timestamp(ts).tz_localize(None) - _EPOCH) // pd.Timedelta(milliseconds=1))
