@@ -159,3 +159,26 @@ def test_compacted_state_reads_the_same(spark, data_root, tmp_path):
     assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == want
     assert ingest.compact_state(spark, st) > base
     assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == want
+
+
+def test_topic_source_and_sink_formats_are_parameters(spark, tmp_path):
+    from urbanpulse.sources.topics import publish_events, read_topic, write_topic
+    rate = read_topic(spark, "vehicle_data", fmt="rate", rowsPerSecond="5")
+    q = rate.writeStream.format("memory").queryName("rate_probe").trigger(
+        processingTime="1 second").start()
+    try:
+        q.processAllAvailable()
+        q.awaitTermination(3)
+    finally:
+        q.stop()
+    assert set(spark.table("rate_probe").columns) == {"timestamp", "value"}
+    # made-up vehicle events for the test
+    events = spark.createDataFrame(
+        [("v1", "D1", "2025-12-01T00:00:00", [40.0, -74.0], 12.5, "North", "m", "x", 2020, "f"),
+         (None, None, None, None, None, None, None, None, None, None)],
+        "id string, device_id string, timestamp string, location array<double>, speed double, "
+        "direction string, make string, model string, year int, fuel_type string")
+    out = str(tmp_path / "topic")
+    write_topic(publish_events(events, "vehicle"), fmt="parquet", path=out)
+    back = spark.read.parquet(out)
+    assert back.count() == 2 and back.where("key is null").count() == 1
