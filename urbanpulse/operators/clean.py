@@ -45,14 +45,23 @@ def normalize_columns(df: DataFrame, feed: Feed) -> DataFrame:
     return df.withColumnsRenamed(dict(feed.renames)) if feed.renames else df
 
 
+LEADING = ("id", "device_id", "timestamp", "location")
+
+
+def raw_order(feed: Feed) -> list:
+    """Raw-table column order: identity, time and place first, then the feed's own fields."""
+    wire = [f.name for f in feed.wire.fields]
+    return list(LEADING) + [c for c in wire if c not in LEADING]
+
+
 def clean_feed(landed: DataFrame, feed: Feed | str) -> DataFrame:
-    """The feed's raw rows: wire columns (renamed) plus the kept row's ``landed_at``."""
+    """The feed's raw rows: its fields (renamed) plus the kept row's ``landed_at``."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     wire = [f.name for f in feed.wire.fields]
     kept = first_landing(drop_null_ids(landed.select(*wire, *LANDING_ORDER)))
     fixed = {"timestamp": parse_event_time("timestamp")}
     fixed.update({c: nan_to_null(c) for c in feed.nan_columns})
-    out = kept.withColumns(fixed).select(*wire, "landed_at")
+    out = kept.withColumns(fixed).select(*raw_order(feed), "landed_at")
     return normalize_columns(out, feed)
 
 

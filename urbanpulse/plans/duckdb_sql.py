@@ -36,15 +36,16 @@ def _dedupe(table: str, select: str, where: str = "true") -> str:
 _CLEAN_SELECT = {
     "vehicle_readings": ('id, device_id, {ts} as "timestamp", location, {speed} as speed, '
                          'direction, make, model, year, fuel_type, landed_at'),
-    "gps_readings": ('id, device_id, {ts} as "timestamp", {speed} as speed, location, '
+    "gps_readings": ('id, device_id, {ts} as "timestamp", location, {speed} as speed, '
                      'direction, vehicle_type, landed_at'),
-    "camera_readings": ('id, device_id, camera_id, {ts} as "timestamp", snapshot, location, '
+    "camera_readings": ('id, device_id, {ts} as "timestamp", location, camera_id, snapshot, '
                         'direction, {speed} as speed, landed_at'),
     "weather_readings": ('id, device_id, {ts} as "timestamp", location, {temp} as temperature, '
                          'weather_condition, {hum} as humidity, {wind} as wind_speed, '
                          '{prec} as precipitation, {aqi} as air_quality_index, landed_at'),
-    "emergency_reports": ('id, device_id, "incidentId" as incident_id, {ts} as "timestamp", '
-                          'location, incident_type, status, description, landed_at'),
+    "emergency_reports": ('id, device_id, {ts} as "timestamp", location, '
+                          '"incidentId" as incident_id, incident_type, status, description, '
+                          'landed_at'),
 }
 
 
