@@ -38,6 +38,7 @@ def test_route_state_rules(spark):
         ("emergency_incident_data", 0, 4, '{"id": "e2", "device_id": "E", "status": "active"}'),
         ("traffic_camera_data", 0, 5, '{"id": "t1", "device_id": "T"}'),
         ("gps_data", 0, 6, "not json"),
+        ("weather_data", 0, 7, '{"id": "w3", "device_id": "D", "location": [0.0005, -0.000123]}'),
     ]
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, v string") \
         .select("topic", "partition", "offset", F.encode("v", "UTF-8").alias("value"),
@@ -48,7 +49,8 @@ def test_route_state_rules(spark):
                    (2, "realtime:unknown", 3600), (3, "realtime:E", 3600),
                    (3, "emergencies:active:E", 7200), (4, "realtime:E", 3600),
                    (5, "realtime:T", 3600), (5, "traffic:unknown", 600),
-                   (6, "realtime:unknown", 3600), (6, "gps:unknown", 1800)}
+                   (6, "realtime:unknown", 3600), (6, "gps:unknown", 1800),
+                   (7, "realtime:D", 3600), (7, "weather:0.0005_-0.000123", 1800)}
     payload = json.loads(route_state(df).where("offset = 6").first()["payload"])
     assert payload == {f.name: None for f in FEEDS["gps"].wire.fields}
 

@@ -30,7 +30,16 @@ def _entry(key: Column, payload: Column, ttl: int) -> Column:
 
 
 def _coordinate_text(c: Column) -> Column:
-    return c.cast("string")
+    """A coordinate as its shortest decimal text with at least one fractional digit.
+
+    Spark's double-to-text cast gives that for ordinary magnitudes but switches
+    to exponent notation below 0.001, so tiny values go through a fixed-point
+    decimal with trailing zeros trimmed.
+    """
+    fixed = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", "")
+    fixed = F.regexp_replace(fixed, r"\.$", ".0")
+    tiny = (F.abs(c) < 1e-3) & (c != 0)
+    return F.when(tiny, fixed).otherwise(c.cast("string"))
 
 
 def feed_entries(feed: str, record: Column) -> Column:
