@@ -144,3 +144,17 @@ def test_batch_summary_without_new_rows_has_no_efficiency(spark):
     old = spark.createDataFrame([(dt.datetime(2025, 12, 19, 10, 0),)], "loaded_at timestamp")
     r = batch_summary(old, old, dt.datetime(2025, 12, 20, 12, 0)).first()
     assert (r["new_raw_rows"], r["total_raw_rows"], r["efficiency_pct"]) == (0, 1, None)
+
+
+def test_payload_quality_counts_only_unparseable_text(spark):
+    from urbanpulse.operators.audit import payload_quality
+    from urbanpulse.session import prepare_session
+    prepare_session(spark)
+    # made-up payloads: a repeated key is still JSON; truncated text is not
+    live = spark.createDataFrame([("a", '{"x": 1, "x": 2}'), ("b", "null"), ("c", '{"x": 1'),
+                                  ("d", "[1,]")], "key string, payload string")
+    r = payload_quality(live).first()
+    assert (r["entry_count"], r["invalid_json"], r["issue_count"], r["status"]) == \
+        (4, 2, 2, "warning")
+    empty = payload_quality(live.limit(0)).first()
+    assert (empty["is_empty"], empty["issue_count"], empty["status"]) == (True, 1, "warning")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, live, state
 from urbanpulse.schemas import FEED_ORDER, FACT_FEEDS, TOPICS
-from urbanpulse.session import pin_utc
+from urbanpulse.session import prepare_session
 from urbanpulse.sources.tables import landed_feed, read_table
 
 # Default parameters.  The data covers November and December 2025.
@@ -30,7 +30,7 @@ WATCHED_ROAD = "CAM-C03"
 # ---------------------------------------------------------------- inputs
 
 def landed(spark: SparkSession, folder: str) -> dict:
-    pin_utc(spark)
+    prepare_session(spark)
     return {n: landed_feed(spark, folder, n) for n in FEED_ORDER}
 
 
@@ -46,12 +46,12 @@ def raw(spark: SparkSession, folder: str) -> dict:
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    pin_utc(spark)
+    prepare_session(spark)
     return read_table(spark, folder, "feed_messages")
 
 
 def state_writes(spark: SparkSession, folder: str) -> DataFrame:
-    pin_utc(spark)
+    prepare_session(spark)
     return read_table(spark, folder, "state_writes")
 
 
@@ -99,7 +99,7 @@ def decode_emergency_messages(spark, folder):
 
 
 def _clean(spark, folder, feed):
-    pin_utc(spark)
+    prepare_session(spark)
     return clean.clean_feed(landed_feed(spark, folder, feed), feed)
 
 
@@ -278,7 +278,7 @@ def feed_quality_audit(spark, folder):
 
 
 def lake_files(spark, folder):
-    pin_utc(spark)
+    prepare_session(spark)
     return read_table(spark, folder, "lake_files")
 
 

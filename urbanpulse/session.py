@@ -19,6 +19,7 @@ def build_session(master: str = "local[*]", app: str = "urbanpulse",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -32,10 +33,16 @@ def build_session(master: str = "local[*]", app: str = "urbanpulse",
     return spark
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """All zone-less event times are UTC; date boundaries assume a UTC session."""
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings the jobs rely on.
+
+    All zone-less event times are UTC, so date boundaries need a UTC session;
+    and a JSON payload that repeats a key is still valid JSON (the last value
+    wins) rather than unparseable.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:

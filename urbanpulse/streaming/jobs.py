@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.operators.state import route_state
 from urbanpulse.schemas import MESSAGE, STATE_WRITE, TOPICS
-from urbanpulse.session import fresh_dir, pin_utc
+from urbanpulse.session import fresh_dir, prepare_session
 from urbanpulse.sources.tables import stream_table
 from urbanpulse.streaming import expiry, ingest, windows
 from urbanpulse.streaming.sinks import await_all
@@ -28,7 +28,7 @@ def message_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
 def ingest_feeds_stream(spark: SparkSession, folder: str, work: str | None = None,
                         **options) -> DataFrame:
     """Five topics → lake folders and live state; returns the lake's rows."""
-    pin_utc(spark)
+    prepare_session(spark)
     work = work or fresh_dir(spark, "ingest")
     queries = ingest.ingest_feeds(message_stream(spark, folder, **options), f"{work}/lake",
                                   f"{work}/checkpoints", f"{work}/state")
@@ -39,7 +39,7 @@ def ingest_feeds_stream(spark: SparkSession, folder: str, work: str | None = Non
 def state_from_stream(spark: SparkSession, folder: str, work: str | None = None,
                       **options) -> DataFrame:
     """Live state maintained from the topic streams: latest arrival per key."""
-    pin_utc(spark)
+    prepare_session(spark)
     work = work or fresh_dir(spark, "state")
     entries = route_state(message_stream(spark, folder, **options)).select(
         *ingest.STATE_SCHEMA.fieldNames())
@@ -51,7 +51,7 @@ def state_from_stream(spark: SparkSession, folder: str, work: str | None = None,
 def topic_throughput_stream(spark: SparkSession, folder: str, work: str | None = None,
                             **options) -> DataFrame:
     """Messages per topic in 30-second broker-time windows, computed on the stream."""
-    pin_utc(spark)
+    prepare_session(spark)
     work = work or fresh_dir(spark, "throughput")
     q = windows.start_throughput(message_stream(spark, folder, **options), TOPICS,
                                  f"{work}/out", f"{work}/checkpoint")
@@ -62,7 +62,7 @@ def topic_throughput_stream(spark: SparkSession, folder: str, work: str | None =
 def expire_state_stream(spark: SparkSession, folder: str, work: str | None = None,
                         **options) -> DataFrame:
     """The write log as a stream with eviction; live entries at the newest write."""
-    pin_utc(spark)
+    prepare_session(spark)
     work = work or fresh_dir(spark, "expiry")
     writes = stream_table(spark, folder, "state_writes", STATE_WRITE, **options)
     await_all([expiry.start_expiry(writes, f"{work}/out", f"{work}/checkpoint")],
@@ -76,7 +76,7 @@ def road_conditions_from_lake(spark: SparkSession, camera_folder: str, work: str
                               **options) -> DataFrame:
     """Road conditions computed as a stream over a folder of landed camera files."""
     from urbanpulse.schemas import TRAFFIC, landed_schema
-    pin_utc(spark)
+    prepare_session(spark)
     work = work or fresh_dir(spark, "roads")
     reader = spark.readStream.schema(landed_schema(TRAFFIC))
     for k, v in options.items():
