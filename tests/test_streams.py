@@ -182,3 +182,24 @@ def test_topic_source_and_sink_formats_are_parameters(spark, tmp_path):
     write_topic(publish_events(events, "vehicle"), fmt="parquet", path=out)
     back = spark.read.parquet(out)
     assert back.count() == 2 and back.where("key is null").count() == 1
+
+
+def test_a_failing_state_store_is_logged_and_the_lake_is_still_written(spark, data_root, tmp_path):
+    from urbanpulse.streaming.sinks import write_batches, write_lake
+    from urbanpulse.operators.decode import decode_events
+    msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
+    src = str(tmp_path / "src")
+    split_files(msgs, src, 2, ["topic", "partition", "offset"])
+    stream = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(src)
+
+    def broken_store(batch):
+        raise OSError("store unavailable")  # made-up outage for the test
+
+    lake = str(tmp_path / "lake")
+    state_q = write_batches(route_state(stream), str(tmp_path / "state"), str(tmp_path / "c1"),
+                            output_mode="append", transform=broken_store, keep_going=True)
+    lake_q = write_lake(decode_events(stream, "gps", keep=("topic", "partition", "offset")), lake,
+                        str(tmp_path / "c2"))
+    await_all([state_q, lake_q], 600)
+    assert spark.read.parquet(lake).count() == msgs.where("topic = 'gps_data'").count()
+    assert state_q.exception() is None
