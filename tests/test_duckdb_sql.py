@@ -8,7 +8,7 @@ from compare import diff, duck, duck_rows, normalize, spark_rows
 from urbanpulse.plans import duckdb_sql, jobs
 
 SQL = duckdb_sql.all_sql()
-FOLDERS = ("sf0.001", "odd")
+FOLDERS = ("sf0.001", "sf0.01", "odd")
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
