@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from urbanpulse.llm import exact_dedup, sharding
+from urbanpulse.llm import exact_dedup, neighbours, packing, quality, sharding
 from urbanpulse.sources.tables import read_table
 
 
@@ -16,3 +20,24 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near equal size, equal texts together."""
     return sharding.assign_shards(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, folder, "documents"), Path(path).read_text(encoding="utf-8"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from two thirds of the labels."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    return quality.with_quality(docs.select("doc_id", "text"), model).select(
+        "doc.doc_id", quality.held_out("doc.doc_id").alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
