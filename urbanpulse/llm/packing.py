@@ -49,7 +49,7 @@ class WordEncoder:
             own = text.replace("\n", " ").split(" ")
             words += own
             counts.append(len(own))
-        new = list(set(words) - self.place.keys())
+        new = [w for w in set(words) if w not in self.place]
         known = len(self.place)
         encoded = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
         self.place.update(zip(new, range(known, known + len(new))))

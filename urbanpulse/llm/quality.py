@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from urbanpulse.llm.common import whole_text
 
-WORD_SLOTS = 1024
+WORD_SLOTS = 512
 #: Labelled rows the model is fitted on at most.
 SAMPLE_ROWS = 6000
 REMEMBERED_WORDS = 500_000
@@ -50,8 +50,9 @@ class Features:
             if len(self.slots) > REMEMBERED_WORDS:
                 self.slots.clear()
             distinct = set(words)
-            for w in distinct - self.slots.keys():
-                self.slots[w] = zlib.crc32(w.encode("utf-8", "surrogatepass")) % WORD_SLOTS
+            for w in distinct:
+                if w not in self.slots:
+                    self.slots[w] = zlib.crc32(w.encode("utf-8", "surrogatepass")) % WORD_SLOTS
             at = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
             row[:WORD_SLOTS] = np.sqrt(np.bincount(at, minlength=WORD_SLOTS) / len(words))
             raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
@@ -65,20 +66,22 @@ class Features:
 class FactorisationMachine:
     """Fitted by Adam on the logistic loss, both labels with equal weight."""
 
-    def __init__(self, rank: int = 8, steps: int = 300, rate: float = 0.02, decay: float = 1e-4, seed: int = 7):
+    def __init__(self, rank: int = 8, steps: int = 200, rate: float = 0.02, decay: float = 1e-4, seed: int = 7,
+                 word_scale: float = 0.3):
         self.rank, self.steps, self.rate, self.decay, self.seed = rank, steps, rate, decay, seed
+        self.word_scale = word_scale
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> "FactorisationMachine":
         self.mean = x.mean(0) if len(x) else np.zeros(x.shape[1], np.float32)
-        self.scale = np.where(np.arange(x.shape[1]) < WORD_SLOTS, 0.05, (x.std(0) if len(x) else 0) + 0.02).astype(np.float32)
+        self.scale = np.where(np.arange(x.shape[1]) < WORD_SLOTS, self.word_scale, (x.std(0) if len(x) else 0) + 0.02).astype(np.float32)
         noise = np.random.default_rng(self.seed)
-        self.params = [np.zeros(1), np.zeros(x.shape[1]), noise.normal(0, 0.01, (x.shape[1], self.rank))]
+        self.params = [p.astype(np.float32) for p in (np.zeros(1), np.zeros(x.shape[1]), noise.normal(0, 0.01, (x.shape[1], self.rank)))]
         if len(set(y)) < 2:  # nothing to tell apart: a constant score
             self.params[0][0] = 2.0 * (y.mean() if len(y) else 1) - 1
             self.params[2][:] = 0
             return self
-        weight = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum())
-        x = self.scaled(x)
+        weight = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum()).astype(np.float32)
+        x, y = self.scaled(x), y.astype(np.float32)
         squares = x * x
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self.params]
         for step in range(1, self.steps + 1):
