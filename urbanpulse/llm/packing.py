@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from urbanpulse.llm.common import numbered, saved, whole_text
 
 #: Words whose ids a task remembers; beyond it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordEncoder:
@@ -64,6 +65,12 @@ class WordEncoder:
         return [np.append(flat[a:b], np.uint32(end_id)) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+@lru_cache(1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so words are encoded once for many partitions."""
+    return WordEncoder(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_id: int = 1,
                  id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of at most ``length``.
@@ -75,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_i
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(sent.value)
+        encoder = word_encoder(sent.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
