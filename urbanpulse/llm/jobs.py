@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import exact_dedup, neighbours, packing, quality, sharding
+from urbanpulse.llm import exact_dedup, neighbours, packing, quality, sharding, suffix_dedup
 from urbanpulse.sources.tables import read_table
 
 
@@ -41,3 +41,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     embeddings = read_table(spark, folder, "embeddings")
     return neighbours.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier text already held, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return suffix_dedup.without_repeats(docs).select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

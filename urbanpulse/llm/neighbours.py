@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def _filed(vectors: DataFrame, probes: int, slices: int, copies: int, is_query:
             for at in range(0, whole.num_rows, 1000):
                 b = whole.slice(at, 1000)
                 ids = b.column(0).to_numpy(zero_copy_only=False)
-                sizes = pa.compute.list_value_length(b.column(1)).to_numpy(zero_copy_only=False)
+                sizes = pc.list_value_length(b.column(1)).to_numpy(zero_copy_only=False)
                 flat, ends = b.column(1).flatten().to_numpy(zero_copy_only=False), np.cumsum(sizes)
                 for size in np.unique(sizes):
                     own = np.flatnonzero(sizes == size)
