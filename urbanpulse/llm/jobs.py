@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import exact_dedup, neighbours, packing, quality, sharding, suffix_dedup
+from urbanpulse.llm import exact_dedup, lm_scoring, neighbours, ngram_join, packing, quality, sharding, suffix_dedup
 from urbanpulse.sources.tables import read_table
 
 
@@ -47,3 +47,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document earlier text already held, and a digest of the rest."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return suffix_dedup.without_repeats(docs).select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, by five-word shingles at a similarity of 0.8."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a bidirectional word model, trained on all documents, finds each of them."""
+    docs = read_table(spark, folder, "documents")
+    return lm_scoring.score_documents(docs, lm_scoring.fit_scorer(docs))
