@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, id_column: s
            .select("id", F.explode(F.array("near", "least")).alias("near")).where("near is not null and near != id"))
     pairs = saved(met.select(F.greatest("id", "near").alias("a"), F.least("id", "near").alias("b")).distinct(), "candidates")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(_sets(texts.join(asked, "id").dropDuplicates(["id"])), "shingle-sets")
+    # The same plan for few and for many candidates: a merge join, whose disk use follows the texts.
+    sets = saved(_sets(texts.join(asked.hint("merge"), "id").dropDuplicates(["id"])), "shingle-sets")
     joined = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b"))
     links = saved(_verified(joined, threshold), "verified-links")
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
