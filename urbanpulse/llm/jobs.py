@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import exact_dedup, lm_scoring, neighbours, ngram_join, packing, quality, sharding, suffix_dedup
+from urbanpulse.llm import byte_bpe, exact_dedup, lm_scoring, neighbours, ngram_join, packing, quality, sharding, suffix_dedup
 from urbanpulse.sources.tables import read_table
 
 
@@ -58,3 +58,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a bidirectional word model, trained on all documents, finds each of them."""
     docs = read_table(spark, folder, "documents")
     return lm_scoring.score_documents(docs, lm_scoring.fit_scorer(docs))
+
+
+#: How the byte-level vocabulary splits text into words.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level token ids, and what they decode to."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks, WORD_PATTERN)
