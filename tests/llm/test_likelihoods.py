@@ -27,16 +27,17 @@ def test_ordered_text_is_likelier_than_shuffled(spark):
     ring = [f"w{i}" for i in range(12)]  # made-up language: each word has one successor
     texts = [" ".join(ring[(s + k) % 12] for k in range(60)) for s in (rng.randrange(12) for _ in range(80))] * 4
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    scorer = lm_scoring.fit_scorer(docs, rounds=30)
+    scorer = lm_scoring.fit_scorer(lm_scoring.word_slots(docs), rounds=30)
     shuffled = [" ".join(rng.sample(t.split(), 60)) for t in texts[:80]]
     tested = spark.createDataFrame([(0, texts[0]), *[(i, t) for i, t in enumerate(shuffled, 1)]], "doc_id long, text string")
-    score = {r.doc_id: r.per_word for r in lm_scoring.score_documents(tested, scorer).collect()}
+    score = {r.doc_id: r.per_word for r in lm_scoring.score_documents(lm_scoring.word_slots(tested), scorer).collect()}
     assert all(score[0] > s + 0.5 for i, s in score.items() if i)
 
 
 def test_odd_rows(spark, odd_docs):
+    odd = lm_scoring.word_slots(odd_docs)
     for docs in (odd_docs, odd_docs.limit(0)):
-        rows = lm_scoring.score_documents(odd_docs, lm_scoring.fit_scorer(docs, rounds=1)).collect()
+        rows = lm_scoring.score_documents(odd, lm_scoring.fit_scorer(lm_scoring.word_slots(docs), rounds=1)).collect()
         assert len(rows) == odd_docs.count()
         assert all((r.per_word is None) == (r.n_words == 0) and np.isfinite(r.log_likelihood) for r in rows)
-    assert lm_scoring.score_documents(odd_docs.limit(0), lm_scoring.fit_scorer(odd_docs.limit(0))).count() == 0
+    assert lm_scoring.score_documents(odd.limit(0), lm_scoring.fit_scorer(odd.limit(0))).count() == 0

@@ -24,7 +24,7 @@ from urbanpulse.llm.common import whole_text
 
 BUCKETS = 1 << 16
 #: A word never runs on past a space that a non-space follows.
-WORD_START = re.compile(r"(?= [^ \t\n\v\f\r\x85\xa0  -     　])")
+WORD_START = re.compile(r"(?= [^ \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])")
 STATE = "struct<parts: array<binary>, ranks: array<int>>"
 
 

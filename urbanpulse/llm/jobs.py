@@ -56,8 +56,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a bidirectional word model, trained on all documents, finds each of them."""
-    docs = read_table(spark, folder, "documents")
-    return lm_scoring.score_documents(docs, lm_scoring.fit_scorer(docs))
+    words = lm_scoring.word_slots(read_table(spark, folder, "documents"))
+    return lm_scoring.score_documents(words, lm_scoring.fit_scorer(words))
 
 
 #: How the byte-level vocabulary splits text into words.

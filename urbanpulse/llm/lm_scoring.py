@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanpulse.llm.common import whole_text
+from urbanpulse.llm.common import saved, whole_text
 
 CLASSES = 64
 #: Slots in which words are counted; words of one slot share their counts.
@@ -39,7 +39,7 @@ class WordSlots:
         words = text.split()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        for w in words:
+        for w in set(words):
             if w not in self.known:
                 self.known[w] = zlib.crc32(w.encode("utf-8", "surrogatepass")) % SLOTS
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
@@ -95,13 +95,23 @@ class BidirectionalNetwork:
             p -= (rate * m1 / (1 - 0.9**self.step) / (np.sqrt(m2 / (1 - 0.99**self.step)) + 1e-8)).astype(np.float32)
 
 
-def _texts_on_end(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    slots = WordSlots()
+def word_slots(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """doc_id and ``slots``: each document's words as 16-bit slots, written once for all passes over them."""
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = WordSlots()
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([slots.of(t).astype(np.uint16).tobytes() for t in b.column(1).to_pylist()],
+                                                                    pa.binary())], ["doc_id", "slots"])
+
+    return saved(docs.select(F.col(id_column).cast("long"), whole_text(text_column)).mapInArrow(look_up, "doc_id long, slots binary"), "word-slots")
+
+
+def _texts_on_end(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for whole in batches:
         for at in range(0, whole.num_rows, 100):
             b = whole.slice(at, 100)
-            words = [slots.of(t) for t in b.column(column).to_pylist()]
-            yield b, np.concatenate([np.zeros(0, np.int64), *words]), np.cumsum([len(w) for w in words], dtype=np.int64)
+            words = b.column("slots").to_pylist()
+            yield b, np.frombuffer(b"".join(words), np.uint16).astype(np.int64), np.cumsum([len(w) // 2 for w in words], dtype=np.int64)
 
 
 class Scorer:
@@ -124,14 +134,13 @@ class Scorer:
         return out
 
 
-def fit_scorer(docs: DataFrame, text_column: str = "text", rounds: int = ROUNDS) -> Scorer:
-    """Word counts, and a network trained in ``rounds`` passes over every word of ``docs``."""
-    texts = docs.select(whole_text(text_column).alias("text"))
-    spark = docs.sparkSession
+def fit_scorer(words: DataFrame, rounds: int = ROUNDS) -> Scorer:
+    """Word counts, and a network trained in ``rounds`` passes over every word of :func:`word_slots`."""
+    texts, spark = words.select("slots"), words.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
-        for _, slots, _ in _texts_on_end(batches, "text"):
+        for _, slots, _ in _texts_on_end(batches):
             total += np.bincount(slots, minlength=SLOTS)
         there = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(there, pa.int64()), pa.array(total[there], pa.int64())], ["slot", "n"])
@@ -146,7 +155,7 @@ def fit_scorer(docs: DataFrame, text_column: str = "text", rounds: int = ROUNDS)
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = BidirectionalNetwork(), 0
             own.params = [p.copy() for p in sent.value]
-            for _, slots, ends in _texts_on_end(batches, "text"):
+            for _, slots, ends in _texts_on_end(batches):
                 classes = slots % CLASSES
                 around = own.around(classes, ends)
                 for at in range(0, len(slots), STEP_WORDS):
@@ -165,17 +174,16 @@ def fit_scorer(docs: DataFrame, text_column: str = "text", rounds: int = ROUNDS)
     return Scorer(network, counts)
 
 
-def score_documents(docs: DataFrame, scorer: Scorer, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(words: DataFrame, scorer: Scorer) -> DataFrame:
     """doc_id, n_words, log_likelihood (summed) and per_word (its mean; null without words)."""
-    sent = docs.sparkSession.sparkContext.broadcast(scorer)
+    sent = words.sparkSession.sparkContext.broadcast(scorer)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b, slots, ends in _texts_on_end(batches, "text"):
+        for b, slots, ends in _texts_on_end(batches):
             sums = np.concatenate([[0], np.cumsum(sent.value.words(slots, ends))])
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ends - starts), pa.array(sums[ends] - sums[starts])],
                                              ["doc_id", "n_words", "log_likelihood"])
 
-    return (docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
-            .mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
+    return (words.mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
