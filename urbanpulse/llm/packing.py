@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from urbanpulse.llm.common import numbered, saved, whole_text
 
 #: Words whose ids a task remembers; beyond it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_300_000
 
 
 class WordEncoder:
