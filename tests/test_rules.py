@@ -149,7 +149,7 @@ def test_calendar_ends_before_the_last_day_of_2025(spark):
     assert cal.count() == 26280 and cal.select("time_key").distinct().count() == 26280
 
 
-def test_merging_a_device_twice_sets_the_maintenance_date(spark):
+def test_merging_devices_again_changes_nothing(spark):
     from urbanpulse.operators.dimensions import merge_devices
     as_of = dt.datetime(2025, 12, 20, 12, 0)
     target = spark.createDataFrame(
@@ -166,7 +166,7 @@ def test_merging_a_device_twice_sets_the_maintenance_date(spark):
     again = {r["device_id"]: r for r in
              merge_devices(spark.createDataFrame(list(once.values()), target.schema), source,
                            as_of).collect()}
-    assert again["B"]["last_maintenance_date"] == as_of.date() and again["B"]["device_key"] == 8
+    assert again == once
 
 
 def test_unseen_events_match_null_times(spark):

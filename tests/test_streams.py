@@ -203,3 +203,15 @@ def test_a_failing_state_store_is_logged_and_the_lake_is_still_written(spark, da
     await_all([state_q, lake_q], 600)
     assert spark.read.parquet(lake).count() == msgs.where("topic = 'gps_data'").count()
     assert state_q.exception() is None
+
+
+def test_a_table_of_many_files_streams_like_one_file(spark, data_root, tmp_path):
+    from urbanpulse.sources.tables import read_table, stream_table
+    source = os.path.join(data_root, "sf0.001")
+    whole = read_table(spark, source, "feed_messages")
+    whole.repartition(3).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    for n, folder in enumerate((source, str(tmp_path))):
+        query = (stream_table(spark, folder, "feed_messages", whole.schema).writeStream.format("memory")
+                 .queryName(f"streamed_{n}").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"streamed_{n}").count() == whole.count()

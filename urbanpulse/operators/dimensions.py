@@ -15,7 +15,7 @@ CALENDAR_START = dt.datetime(2023, 1, 1)
 # Three years of hours counted as 365-day years, so the calendar ends at
 # 2025-12-30 23:00 and later events get no time key.
 CALENDAR_HOURS = 3 * 365 * 24
-CITY = "Smart City"
+CITY = "Metropolis"
 KEY_MASK = 0x7FFFFFFFFFFFFFFF
 
 
@@ -217,12 +217,14 @@ def merge_devices(target: DataFrame, source: DataFrame, as_of: dt.datetime) -> D
 
     Matched rows become ACTIVE with today's maintenance date and keep their
     key, install date, firmware and creation time; unmatched target rows stay
-    as they are; new devices get a fresh key and NULL dates.
+    as they are; new devices get a fresh key and NULL dates.  Rows that this run
+    (the same ``as_of``) has inserted before stay too, so a retry changes nothing.
     """
     keys = ["device_id", "device_type"]
     src = source.select(*keys).distinct().withColumn("_seen", F.lit(True))
     today = F.to_date(F.lit(as_of))
-    merged_existing = (target.join(src, keys, "left")
+    inserted_now = F.col("created_at").eqNullSafe(F.lit(as_of).cast("timestamp_ntz"))
+    merged_existing = (target.join(src, keys, "left").withColumn("_seen", F.col("_seen") & ~inserted_now)
                        .withColumns({
                            "device_status": F.when(F.col("_seen"), F.lit("ACTIVE"))
                            .otherwise(F.col("device_status")),

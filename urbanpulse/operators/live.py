@@ -74,12 +74,12 @@ def road_fields(doc, as_of):
     """(output columns, valid) of a road condition payload."""
     speed, speed_ok = _number_or_default(doc, "average_speed", 0.0)
     k = P.kind(doc, "vehicle_count")
-    count = F.when(k == "absent", F.lit(0)).otherwise(P.as_long(doc, "vehicle_count")).cast("int")
+    count = F.when(k == "absent", F.lit(0)).otherwise(P.as_long(doc, "vehicle_count")).try_cast("int")
     level, level_ok = _text_or_default(doc, "congestion_level", "unknown")
     ts, ts_ok = _time_or_default(doc, "timestamp", as_of)
     cols = {"average_speed": speed, "vehicle_count": count, "congestion_level": level,
             "timestamp": ts}
-    return cols, P.is_object(doc) & speed_ok & k.isin("absent", "integer") & level_ok & ts_ok
+    return cols, P.is_object(doc) & speed_ok & k.isin("absent", "integer") & count.isNotNull() & level_ok & ts_ok
 
 
 def incident_fields(doc, as_of):
@@ -103,7 +103,8 @@ def summary_fields(doc, as_of):
     for name in ("total_vehicles", "active_emergencies", "congested_roads"):
         k = P.kind(doc, name)
         ok = ok & ((k == "absent") | P.is_number(k))
-        cols[name] = F.when(k == "absent", F.lit(0)).otherwise(P.as_double(doc, name)).cast("int")
+        cols[name] = F.when(k == "absent", F.lit(0)).otherwise(P.as_double(doc, name)).try_cast("int")
+        ok = ok & cols[name].isNotNull()
     cols["average_city_speed"], speed_ok = _number_or_default(doc, "average_city_speed", 0.0)
     cols["timestamp"], ts_ok = _time_or_default(doc, "timestamp", as_of)
     return cols, ok & speed_ok & ts_ok

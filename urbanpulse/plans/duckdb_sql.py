@@ -148,7 +148,7 @@ DIM_LOCATION_SQL = (
     f"select latitude, longitude, sha256(concat_ws(',', latitude::varchar, longitude::varchar)) "
     f"as location_hash, {_zone('latitude', 'longitude')} as zone_id, "
     f"{_district('latitude')} as district, 'INTERSECTION' as location_type, "
-    f"'Smart City' as city, 'Unknown' as country, true as is_monitored from p")
+    f"'Metropolis' as city, 'Unknown' as country, true as is_monitored from p")
 
 
 def _dim_device(where: str = "true") -> str:

@@ -22,8 +22,9 @@ def landed_feed(spark: SparkSession, folder: str, feed: Feed | str) -> DataFrame
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, **options) -> DataFrame:
-    """A table folder's Parquet file(s) for ``name`` read as a file stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``name`` as a file stream, whether it is one Parquet file or a folder of them."""
+    reader = spark.readStream.schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(folder)
+    # A pattern that only matches the table itself: a plain path may not name a single file.
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")
