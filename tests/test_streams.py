@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -184,7 +186,7 @@ def test_topic_source_and_sink_formats_are_parameters(spark, tmp_path):
     assert back.count() == 2 and back.where("key is null").count() == 1
 
 
-def test_a_failing_state_store_is_logged_and_the_lake_is_still_written(spark, data_root, tmp_path):
+def test_a_failing_state_store_loses_nothing_and_the_lake_is_still_written(spark, data_root, tmp_path):
     from urbanpulse.streaming.sinks import write_batches, write_lake
     from urbanpulse.operators.decode import decode_events
     msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
@@ -197,12 +199,16 @@ def test_a_failing_state_store_is_logged_and_the_lake_is_still_written(spark, da
 
     lake = str(tmp_path / "lake")
     state_q = write_batches(route_state(stream), str(tmp_path / "state"), str(tmp_path / "c1"),
-                            output_mode="append", transform=broken_store, keep_going=True)
+                            output_mode="append", transform=broken_store)
     lake_q = write_lake(decode_events(stream, "gps", keep=("topic", "partition", "offset")), lake,
                         str(tmp_path / "c2"))
-    await_all([state_q, lake_q], 600)
+    with pytest.raises(StreamingQueryException):
+        await_all([state_q, lake_q], 600)
     assert spark.read.parquet(lake).count() == msgs.where("topic = 'gps_data'").count()
-    assert state_q.exception() is None
+    entries = route_state(stream).select(*ingest.STATE_SCHEMA.fieldNames())
+    await_all([ingest.write_state(entries, str(tmp_path / "state"), str(tmp_path / "c1"))], 600)
+    stored = ingest.read_state(spark, str(tmp_path / "state")).select("key").distinct().count()
+    assert stored == route_state(msgs).select("key").distinct().count()
 
 
 def test_a_table_of_many_files_streams_like_one_file(spark, data_root, tmp_path):

@@ -40,11 +40,10 @@ def _changed_keys(batch: DataFrame) -> DataFrame:
                     "_w.partition", "_w.offset"))
 
 
-def write_state(entries: DataFrame, state_dir: str, checkpoint: str, trigger=None,
-                keep_going: bool = True):
-    """Write each micro-batch's changed keys to the state table (a failing store is logged)."""
+def write_state(entries: DataFrame, state_dir: str, checkpoint: str, trigger=None):
+    """Write each micro-batch's changed keys to the state table; a failing store stops this query only."""
     return write_batches(entries, state_dir, checkpoint, trigger, output_mode="append",
-                         transform=_changed_keys, keep_going=keep_going, name=None)
+                         transform=_changed_keys, name=None)
 
 
 def _latest_base(spark: SparkSession, state_dir: str) -> int | None:

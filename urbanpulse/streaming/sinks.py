@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,18 +73,23 @@ def batch_table_writer(path: str, partition_cols=None):
     return write
 
 
-def tolerant(write, what: str):
-    """Wrap a batch writer so a failing store is logged and the query goes on."""
+def logged(write, what: str):
+    """Wrap a batch writer so a failing store is logged.
+
+    The failure still ends the query before its checkpoint moves on, so a
+    restart writes the batch that is missing.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         try:
             write(batch, batch_id)
         except Exception:
-            log.exception("%s: batch %d was not written", what, batch_id)
+            log.exception("%s: batch %d was not written; a restart writes it", what, batch_id)
+            raise
     return run
 
 
 def write_batches(stream: DataFrame, path: str, checkpoint: str, trigger=None,
-                  output_mode: str = "update", transform=None, keep_going: bool = False,
+                  output_mode: str = "update", transform=None,
                   name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Stream → one folder per micro-batch, optionally transformed per batch first.
 
@@ -95,7 +101,7 @@ def write_batches(stream: DataFrame, path: str, checkpoint: str, trigger=None,
     def write(batch: DataFrame, batch_id: int) -> None:
         base(transform(batch) if transform else batch, batch_id)
 
-    fn = tolerant(write, name or path) if keep_going else write
+    fn = logged(write, name or path)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(fn)
               .option("checkpointLocation", checkpoint))
     if name:
@@ -119,11 +125,17 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def await_all(queries, timeout_seconds: float = 600.0) -> None:
-    """Wait until every query has consumed its available input (or failed)."""
+    """Wait until every query has consumed its available input; then raise the first failure, if any."""
+    failure = None
     for q in queries:
-        finished = q.awaitTermination(timeout_seconds)
+        try:
+            finished = q.awaitTermination(timeout_seconds)
+        except StreamingQueryException as e:
+            failure = failure or e
+            continue
         if not finished:
             q.stop()
             raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_seconds}s")
-        if q.exception() is not None:
-            raise q.exception()
+        failure = failure or q.exception()
+    if failure is not None:
+        raise failure
