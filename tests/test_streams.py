@@ -83,8 +83,10 @@ def test_expiry_evicts_after_one_lifetime_and_equal_means_expired(spark, tmp_pat
     assert got == {"b": '{"v": 2}', "z": "{}"}
     want = state.live_state_at(df, F.lit(as_of), 0)
     assert sorted(r["key"] for r in want.collect()) == sorted(got)
-    evicted = {r["key"] for r in spark.read.parquet(out).where("evicted").collect()}
-    assert {"c"} <= evicted
+    expiry.evict(spark, out, late_seconds=0)
+    kept = {r["key"] for r in spark.read.parquet(f"{out}/base=2").collect()}
+    assert kept == {"b", "z"}
+    assert sorted(r["key"] for r in expiry.read_expiry(spark, out, as_of).collect()) == ["b", "z"]
 
 
 def test_road_stream_counts_each_row_once_and_skips_late_rows(spark, tmp_path):
@@ -221,3 +223,77 @@ def test_a_table_of_many_files_streams_like_one_file(spark, data_root, tmp_path)
                  .queryName(f"streamed_{n}").trigger(availableNow=True).start())
         query.awaitTermination()
         assert spark.table(f"streamed_{n}").count() == whole.count()
+
+
+def test_a_late_write_to_another_key_survives(spark, tmp_path):
+    t0 = dt.datetime(2025, 12, 1)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    # made-up cache writes: the second file holds an older write, and a tie that the longer lifetime wins
+    for rows in ([("a", "{}", 600, t0 + dt.timedelta(seconds=60)), ("c", "{}", 5, t0)],
+                 [("b", "{}", 600, t0), ("c", "{}", 600, t0)]):
+        _writes(spark, rows).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(STATE_WRITE).option("maxFilesPerTrigger", 1).parquet(src)
+    await_all([expiry.start_expiry(stream, out, str(tmp_path / "c"))], 600)
+    expiry.evict(spark, out)
+    live = expiry.read_expiry(spark, out, t0 + dt.timedelta(seconds=60))
+    assert sorted(r["key"] for r in live.collect()) == ["a", "b", "c"]
+
+
+def test_topics_may_lag_and_feeds_may_share_a_state_table(spark, data_root, tmp_path):
+    msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
+    src, st = str(tmp_path / "src"), str(tmp_path / "state")
+    for topic in TOPICS:
+        msgs.where(F.col("topic") == topic).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(src)
+    queries = [windows.start_throughput(stream, TOPICS, str(tmp_path / "out"), str(tmp_path / "c"))]
+    for feed in ("vehicle", "gps", "weather"):
+        queries += ingest.dual_sink(stream, feed, str(tmp_path / feed), str(tmp_path / "ckpt"), st)
+    await_all(queries, 600)
+    counted = windows.read_throughput(spark, str(tmp_path / "out"), TOPICS)
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, analytics.topic_throughput(msgs, TOPICS).collect()))
+    shared = msgs.where(F.col("topic").isin("vehicle_data", "gps_data", "weather_data"))
+    want = sorted(map(tuple, state.arrival_latest(route_state(shared)).collect()))
+    assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == want
+    ingest.compact_state(spark, st)
+    assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == want
+
+
+def test_each_alert_is_raised_once(spark, tmp_path):
+    import json
+    from urbanpulse.streaming.jobs import city_alerts_stream
+    t0 = dt.datetime(2025, 12, 1)
+
+    def message(n, topic, **fields):
+        return (None, bytearray(json.dumps(fields).encode()), topic, 0, n, t0 + dt.timedelta(seconds=n), 0)
+
+    # made-up messages: retries in a later file, an alert without an id, a calm reading and a NaN
+    files = [[message(0, "weather_data", id="w1", device_id="d", temperature=45.0, airQualityIndex=200.0),
+              message(1, "weather_data", id="w2", temperature=20.0),
+              message(2, "weather_data", id="w3", temperature=float("nan"))],
+             [message(3, "weather_data", id="w1", device_id="d", temperature=45.0),
+              message(4, "emergency_incident_data", id="e1", incidentId="i1", status="CLOSED"),
+              message(5, "emergency_incident_data", id="e2", incidentId="i1"),
+              message(6, "emergency_incident_data", id="e3")]]
+    for rows in files:
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_messages.parquet"))
+    got = city_alerts_stream(spark, str(tmp_path), maxFilesPerTrigger=1).select("alert_type", "alert_id")
+    assert sorted(map(tuple, got.collect())) == [("EXTREME_WEATHER", "w1"), ("INCIDENT", "i1"), ("POOR_AIR", "w1")]
+
+
+def test_a_road_reading_counts_as_it_first_landed(spark, data_root):
+    from urbanpulse.plans import jobs
+    from urbanpulse.streaming.jobs import road_conditions_stream
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        got = sorted(map(str, road_conditions_stream(spark, folder).collect()))
+        assert got == sorted(map(str, jobs.road_conditions(spark, folder).collect()))
+
+
+def test_text_fields_take_only_json_strings(spark):
+    from urbanpulse.operators.decode import decode_events
+    # made-up messages whose fields have the wrong type, or that aren't one JSON object
+    values = ['{"id": "a", "make": "m", "speed": NaN}', '{"id": 5, "make": "m"}', '{"id": "a", "make": true}',
+              '{"id": {"x": 1}}', '{"id": "a"} trailing', '{"id": "a"}, {"id": "b"}', '["a"]', "", '{"id": "a"']
+    rows = [(None, bytearray(v.encode()), "vehicle_data", 0, n, None, 0) for n, v in enumerate(values)]
+    got = decode_events(spark.createDataFrame(rows, MESSAGE), "vehicle").orderBy("offset").select("id", "make")
+    assert list(map(tuple, got.collect())) == [("a", "m"), (None, "m"), ("a", None)] + [(None, None)] * 6

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.timeparse import parse_event_time
+from urbanpulse.operators.decode import fields_of, parsed
 from urbanpulse.schemas import FEEDS, FEED_ORDER
 
 # Lifetimes in seconds of the entries each record writes.
@@ -76,11 +77,10 @@ def feed_entries(feed: str, record: Column) -> Column:
 
 def decode_all(messages: DataFrame) -> DataFrame:
     """Decode every topic in one pass: one struct column per feed, NULL off-topic."""
-    value = F.col("value").cast("string")
-    cols = {n: F.when(F.col("topic") == FEEDS[n].topic,
-                      F.from_json(value, FEEDS[n].wire, {"mode": "PERMISSIVE"}))
-            for n in FEED_ORDER}
-    return messages.withColumns(cols)
+    on_topic = {n: F.col("topic") == FEEDS[n].topic for n in FEED_ORDER}
+    objects = messages.withColumns({n: F.when(on_topic[n], parsed(FEEDS[n])) for n in FEED_ORDER})
+    return objects.withColumns({n: F.when(on_topic[n], F.struct(*fields_of(F.col(n), FEEDS[n])))
+                                for n in FEED_ORDER})
 
 
 def route_state(messages: DataFrame, with_event_time: bool = False) -> DataFrame:

@@ -1,106 +1,40 @@
 """The write log as a stream: last write per key, evicted one lifetime later.
 
-``applyInPandasWithState`` keeps one row of state per key and sets an
-event-time timeout at the entry's expiry; when the watermark (the newest
-write seen) passes it, the key is evicted and its state removed, so state
-stays bounded by the live keys.  Readers still filter on ``expires_at``:
-timeouts bound the state, the filter decides liveness exactly.
+Each micro-batch is reduced to the last write per key before it is stored, so
+a key that is written often costs one row a batch.  ``evict`` folds what is
+stored into one row per key and leaves out entries whose lifetime has passed.
+Writes may arrive in any order: the newest ``written_at`` wins, however late an
+older one comes.  Readers still filter on the exact expiry.
 """
 
 from __future__ import annotations
 
-
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from urbanpulse.streaming.sinks import read_batches, write_batches
-
-OUT_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("payload", T.StringType()),
-    T.StructField("written_at", T.TimestampType()), T.StructField("expires_at", T.TimestampType()),
-    T.StructField("evicted", T.BooleanType())])
-STATE_SCHEMA = T.StructType([
-    T.StructField("payload", T.StringType()), T.StructField("written_at", T.TimestampType()),
-    T.StructField("expires_at", T.TimestampType())])
-_EPOCH = pd.Timestamp("1970-01-01")
-
-# The per-key state function runs in Python workers.  Pickling this module by
-# value ships the function with the query, so executors need no copy of the
-# package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+from urbanpulse.operators.state import expires_at, latest_state, live_state_at
+from urbanpulse.schemas import STATE_WRITE
+from urbanpulse.streaming.sinks import fold_log, read_log, write_batches
 
-def _ms(ts) -> int:
-    return int((pd.Timestamp(ts).tz_localize(None) - _EPOCH) // pd.Timedelta(milliseconds=1))
+#: How long an expired entry is remembered, so that an older write that comes late can't revive its key.
+LATE_SECONDS = 86_400
 
 
-def _latest(key, batches, state):
-    """Keep the newest write of this key; evict it when its timeout fires."""
-    if state.hasTimedOut:
-        payload, written, expires = state.get
-        state.remove()
-        yield pd.DataFrame({"key": [key[0]], "payload": [payload], "written_at": [written],
-                            "expires_at": [expires], "evicted": [True]})
-        return
-    best = None
-    for pdf in batches:
-        pdf = pdf.sort_values(["written_at", "payload", "_ttl_rank"], kind="mergesort")
-        last = pdf.iloc[-1]
-        cand = (last["written_at"], last["payload"], last["_ttl_rank"], last["expires_at"])
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    if best is None:
-        return
-    if state.exists:
-        old_payload, old_written, old_expires = state.get
-        if (pd.Timestamp(old_written), old_payload) > (pd.Timestamp(best[0]), best[1]):
-            return
-    written, payload, _, expires = best
-    state.update((payload, written, None if pd.isna(expires) else expires))
-    if not pd.isna(expires):
-        state.setTimeoutTimestamp(_ms(expires))
-    yield pd.DataFrame({"key": [key[0]], "payload": [payload], "written_at": [written],
-                        "expires_at": [None if pd.isna(expires) else expires],
-                        "evicted": [False]})
-
-
-def expiring_state(writes: DataFrame) -> DataFrame:
-    """Stream of (key, payload, written_at, expires_at, evicted) changes."""
-    prepared = (writes.withColumn("expires_at",
-                                  F.when(F.col("ttl_seconds").isNotNull(),
-                                         F.timestamp_add("SECOND", F.col("ttl_seconds"),
-                                                         F.col("written_at"))))
-                .withColumn("_ttl_rank", F.coalesce(F.col("ttl_seconds").cast("long") + 1,
-                                                    F.lit(0)))
-                .withWatermark("written_at", "0 seconds"))
-    return (prepared.groupBy("key")
-            .applyInPandasWithState(_latest, OUT_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+def _last_writes(writes: DataFrame) -> DataFrame:
+    return latest_state(writes).select(*STATE_WRITE.fieldNames())
 
 
 def start_expiry(writes: DataFrame, out: str, checkpoint: str, trigger=None):
-    return write_batches(expiring_state(writes), out, checkpoint, trigger)
+    return write_batches(writes, out, checkpoint, trigger, output_mode="append", transform=_last_writes)
 
 
-def read_expiry(spark: SparkSession, out: str, as_of) -> DataFrame:
-    """Live entries at ``as_of`` from the change log: last change per key, not evicted,
-    and expiring strictly after ``as_of`` (or never)."""
-    log = read_batches(spark, out, OUT_SCHEMA)
-    last = log.groupBy("key").agg(
-        F.max_by(F.struct("payload", "written_at", "expires_at", "evicted"),
-                 F.struct("batch", "evicted", "written_at")).alias("_r"))
-    at = F.lit(as_of) if not isinstance(as_of, (F.Column,)) else as_of
-    return (last.select("key", "_r.payload", "_r.written_at", "_r.expires_at", "_r.evicted")
-            .where(~F.col("evicted"))
-            .where(F.col("expires_at").isNull() | (F.col("expires_at") > at))
-            .drop("evicted"))
-
+def evict(spark: SparkSession, out: str, late_seconds: int = LATE_SECONDS) -> int | None:
+    """Drop keys that expired more than ``late_seconds`` before the newest write seen."""
+    newest = read_log(spark, out, STATE_WRITE).agg(F.max("written_at")).first()[0]
+    return fold_log(spark, out, STATE_WRITE, lambda log: _last_writes(log).where(
+        F.col("ttl_seconds").isNull() | (expires_at(extra_seconds=late_seconds) > F.lit(newest))))
 
 
+def read_expiry(spark: SparkSession, out: str, as_of) -> DataFrame:
+    """Entries that expire strictly after ``as_of``, or never; ``as_of`` is no earlier than the newest write."""
+    return live_state_at(read_log(spark, out, STATE_WRITE), as_of)

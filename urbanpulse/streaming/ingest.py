@@ -8,6 +8,8 @@ included, identified by (topic, partition, offset).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 from urbanpulse.operators.decode import decode_events
 from urbanpulse.operators.state import arrival_latest, route_state
 from urbanpulse.schemas import FEEDS, FEED_ORDER
-from urbanpulse.streaming.sinks import read_batches, write_batches, write_lake
+from urbanpulse.streaming.sinks import finished_folders, fold_log, read_log, write_batches, write_lake
 
 MESSAGE_IDENTITY = ("topic", "partition", "offset")
 STATE_SCHEMA = T.StructType([
@@ -46,66 +48,29 @@ def write_state(entries: DataFrame, state_dir: str, checkpoint: str, trigger=Non
                          transform=_changed_keys, name=None)
 
 
-def _latest_base(spark: SparkSession, state_dir: str) -> int | None:
-    """The newest compacted snapshot (``base=<last batch folded in>``), if any."""
-    from urbanpulse.sources.warehouse import _hadoop
-    fs, p = _hadoop(spark, state_dir)
-    if not fs.exists(p):
-        return None
-    bases = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("base=") and name[5:].isdigit():
-            mfs, marker = _hadoop(spark, f"{state_dir}/{name}/_SUCCESS")
-            if mfs.exists(marker):
-                bases.append(int(name[5:]))
-    return max(bases) if bases else None
-
-
-def _state_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Entries since the newest snapshot: the snapshot itself plus later batches."""
-    log = read_batches(spark, state_dir, STATE_SCHEMA)
-    base = _latest_base(spark, state_dir)
-    if base is None:
-        return log.drop("batch")
-    snapshot = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/base={base}")
-    return snapshot.unionByName(log.where(F.col("batch") > base).drop("batch"))
+def _latest_entries(log: DataFrame) -> DataFrame:
+    return _changed_keys(log).select(*STATE_SCHEMA.fieldNames())
 
 
-def _latest_entries(log: DataFrame) -> DataFrame:
-    order = F.struct("written_at", "topic", "partition", "offset")
-    row = F.struct(*[c for c in STATE_SCHEMA.fieldNames() if c != "key"])
-    return (log.groupBy("key").agg(F.max_by(row, order).alias("_w"))
-            .select("key", *[F.col(f"_w.{c}").alias(c) for c in STATE_SCHEMA.fieldNames()
-                             if c != "key"]))
+def _state_logs(spark: SparkSession, state_dir: str) -> list[str]:
+    """The folder's own log and those of the feeds that share it."""
+    return [state_dir] + [f"{state_dir}/feed={n}" for n in FEED_ORDER]
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The state: per key the entry of the latest arrival over all written batches."""
-    return arrival_latest(_state_log(spark, state_dir))
+    logs = [read_log(spark, path, STATE_SCHEMA) for path in _state_logs(spark, state_dir)
+            if finished_folders(spark, path, "batch")]
+    return arrival_latest(reduce(DataFrame.unionByName, logs or [spark.createDataFrame([], STATE_SCHEMA)]))
 
 
 def compact_state(spark: SparkSession, state_dir: str) -> int | None:
-    """Fold the change log into a snapshot readers start from; returns its batch id.
+    """Fold the change logs into snapshots of one row per key that readers start from.
 
-    The snapshot holds one row per key (the latest arrival) and is named by
-    the last batch it covers, so later batches still apply on top and a rerun
-    rewrites the same snapshot.  Older batch folders stay where they are;
-    readers simply skip them.
+    Returns the newest batch folded in, or None when nothing is written yet.
     """
-    log = read_batches(spark, state_dir, STATE_SCHEMA)
-    last = log.agg(F.max("batch")).first()[0]
-    if last is None or last == _latest_base(spark, state_dir):
-        return _latest_base(spark, state_dir)
-    base = _latest_base(spark, state_dir)
-    if base is not None:
-        covered = log.where((F.col("batch") > base) & (F.col("batch") <= last)).drop("batch")
-        current = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/base={base}") \
-            .unionByName(covered)
-    else:
-        current = log.where(F.col("batch") <= last).drop("batch")
-    _latest_entries(current).write.mode("overwrite").parquet(f"{state_dir}/base={last}")
-    return last
+    folded = [fold_log(spark, path, STATE_SCHEMA, _latest_entries) for path in _state_logs(spark, state_dir)]
+    return max((n for n in folded if n is not None), default=None)
 
 
 def dual_sink(messages: DataFrame, feed: str, lake_path: str, checkpoint_root: str,
@@ -113,15 +78,16 @@ def dual_sink(messages: DataFrame, feed: str, lake_path: str, checkpoint_root: s
     """One feed's messages to its lake folder and, optionally, to a state table.
 
     Each sink is its own query with its own checkpoint, so either can fail or
-    restart without the other.
+    restart without the other.  Feeds may share a state table: each keeps its
+    own log below it.
     """
     topic = messages.where(F.col("topic") == FEEDS[feed].topic)
     queries = [write_lake(decode_events(topic, feed, keep=MESSAGE_IDENTITY), lake_path,
                           f"{checkpoint_root}/lake-{feed}", trigger)]
     if state_dir is not None:
         entries = route_state(topic).select(*STATE_SCHEMA.fieldNames())
-        queries.append(write_state(entries, state_dir, f"{checkpoint_root}/state-{feed}",
-                                   trigger))
+        queries.append(write_state(entries, f"{state_dir}/feed={feed}",
+                                   f"{checkpoint_root}/state-{feed}", trigger))
     return queries
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.operators.state import route_state
-from urbanpulse.schemas import MESSAGE, STATE_WRITE, TOPICS
+from urbanpulse.schemas import MESSAGE, STATE_WRITE, TOPICS, TRAFFIC, landed_schema
 from urbanpulse.session import fresh_dir, prepare_session
 from urbanpulse.sources.tables import stream_table
-from urbanpulse.streaming import expiry, ingest, windows
-from urbanpulse.streaming.sinks import await_all
+from urbanpulse.streaming import alerts, expiry, ingest, windows
+from urbanpulse.streaming.sinks import await_all, default_state_partitions, state_partitions, write_lake
 
 STREAM_TIMEOUT_SECONDS = 1800
 
@@ -67,21 +67,27 @@ def expire_state_stream(spark: SparkSession, folder: str, work: str | None = Non
     writes = stream_table(spark, folder, "state_writes", STATE_WRITE, **options)
     await_all([expiry.start_expiry(writes, f"{work}/out", f"{work}/checkpoint")],
               STREAM_TIMEOUT_SECONDS)
+    expiry.evict(spark, f"{work}/out")
     newest = (spark.read.schema(STATE_WRITE).parquet(f"{folder.rstrip('/')}/state_writes.parquet")
               .select(F.max("written_at")).scalar())
     return expiry.read_expiry(spark, f"{work}/out", newest)
 
 
-def road_conditions_from_lake(spark: SparkSession, camera_folder: str, work: str | None = None,
-                              **options) -> DataFrame:
-    """Road conditions computed as a stream over a folder of landed camera files."""
-    from urbanpulse.schemas import TRAFFIC, landed_schema
+def road_conditions_stream(spark: SparkSession, folder: str, work: str | None = None, **options) -> DataFrame:
+    """Road conditions per camera and five minutes, computed as camera rows land."""
     prepare_session(spark)
     work = work or fresh_dir(spark, "roads")
-    reader = spark.readStream.schema(landed_schema(TRAFFIC))
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    rows = reader.parquet(camera_folder)
-    await_all([windows.start_road_conditions(rows, f"{work}/out", f"{work}/checkpoint")],
-              STREAM_TIMEOUT_SECONDS)
+    rows = stream_table(spark, folder, TRAFFIC.table, landed_schema(TRAFFIC), **options)
+    await_all([windows.start_road_conditions(rows, f"{work}/out", f"{work}/checkpoint")], STREAM_TIMEOUT_SECONDS)
     return windows.read_road_conditions(spark, f"{work}/out")
+
+
+def city_alerts_stream(spark: SparkSession, folder: str, work: str | None = None, **options) -> DataFrame:
+    """Weather, air-quality and incident alerts from the topic streams, each once."""
+    prepare_session(spark)
+    work = work or fresh_dir(spark, "alerts")
+    found = alerts.city_alerts(message_stream(spark, folder, **options))
+    with state_partitions(spark, default_state_partitions(spark)):
+        query = write_lake(found, f"{work}/out", f"{work}/checkpoint")
+    await_all([query], STREAM_TIMEOUT_SECONDS)
+    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{work}/out")

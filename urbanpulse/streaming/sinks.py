@@ -101,8 +101,7 @@ def write_batches(stream: DataFrame, path: str, checkpoint: str, trigger=None,
     def write(batch: DataFrame, batch_id: int) -> None:
         base(transform(batch) if transform else batch, batch_id)
 
-    fn = logged(write, name or path)
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(fn)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(logged(write, name or path))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -111,6 +110,12 @@ def write_batches(stream: DataFrame, path: str, checkpoint: str, trigger=None,
         return _trigger(writer, trigger).start()
 
 
+def write_each_batch(stream: DataFrame, write, checkpoint: str, trigger=None, name: str = "stream") -> StreamingQuery:
+    """Stream → ``write(batch, batch_id)``, which must give the same files when a batch is replayed."""
+    writer = stream.writeStream.foreachBatch(logged(write, name)).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Every batch folder's rows, with the batch id as a column (empty when none yet)."""
     from urbanpulse.sources.warehouse import _hadoop
@@ -124,6 +129,47 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
         .withColumn("batch", F.col("batch").cast("long"))
 
 
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers of the complete ``<prefix>=<number>`` folders below ``path``, ascending."""
+    from urbanpulse.sources.warehouse import _hadoop
+    fs, p = _hadoop(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    numbers = [int(n[len(prefix) + 1:]) for n in names
+               if n.startswith(f"{prefix}=") and n[len(prefix) + 1:].isdigit()]
+    return sorted(n for n in numbers
+                  if fs.exists(_hadoop(spark, f"{path}/{prefix}={n}/_SUCCESS")[1]))
+
+
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest snapshot of a batch log and the batches after it."""
+    log = read_batches(spark, path, schema)
+    bases = finished_folders(spark, path, "base")
+    if not bases:
+        return log.drop("batch")
+    snapshot = spark.read.schema(schema).parquet(f"{path}/base={bases[-1]}")
+    return snapshot.unionByName(log.where(F.col("batch") > bases[-1]).drop("batch"))
+
+
+def fold_log(spark: SparkSession, path: str, schema, fold) -> int | None:
+    """Fold a batch log into the snapshot its readers start from; returns the last batch folded.
+
+    A rerun rewrites nothing, and later batches still apply on top.  Older
+    folders stay where they are; readers skip them.
+    """
+    batches, bases = finished_folders(spark, path, "batch"), finished_folders(spark, path, "base")
+    last = max(batches, default=None)
+    if last is None or last in bases:
+        return last
+    log = read_batches(spark, path, schema).where(F.col("batch") <= last).drop("batch")
+    if bases:
+        later = read_batches(spark, path, schema).where(F.col("batch").between(bases[-1] + 1, last))
+        log = spark.read.schema(schema).parquet(f"{path}/base={bases[-1]}").unionByName(later.drop("batch"))
+    fold(log).write.mode("overwrite").parquet(f"{path}/base={last}")
+    return last
+
+
 def await_all(queries, timeout_seconds: float = 600.0) -> None:
     """Wait until every query has consumed its available input; then raise the first failure, if any."""
     failure = None

@@ -1,36 +1,30 @@
-"""Windowed monitors computed as streams, with watermarks bounding their state.
+"""Windowed monitors computed as streams.
 
-Results are written in update mode, one folder per micro-batch; a window's
-final value is its row from the newest batch that touched it.  Windows older
-than the watermark are finalised and leave the state store.
+Message counts add up, so each micro-batch stores its own and readers sum them:
+no state, no watermark, and a topic that lags behind the others loses nothing.
+Road conditions need each event once, so the rows of open windows are carried
+from batch to batch until the windows are final.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanpulse.functions import rules
 from urbanpulse.functions.timeparse import parse_event_time
-from urbanpulse.streaming.sinks import read_batches, write_batches
-
-
-def _final(spark: SparkSession, path: str, schema: T.StructType, keys) -> DataFrame:
-    rows = read_batches(spark, path, schema)
-    cols = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch").alias("_r"))
-    return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
+from urbanpulse.operators.analytics import road_conditions
+from urbanpulse.operators.clean import LANDING_ORDER, first_landing, nan_to_null
+from urbanpulse.streaming.sinks import finished_folders, read_batches, write_batches, write_each_batch
 
 
 # ---------------------------------------------------------------- topic throughput
 
-def throughput_stream(messages: DataFrame, topics, width: str = "30 seconds",
-                      lateness: str = "0 seconds") -> DataFrame:
-    counts = [F.count_if(F.col("topic") == t).alias(t) for t in topics]
-    return (messages.withWatermark("timestamp", lateness)
-            .groupBy(F.window("timestamp", width).alias("w"))
-            .agg(*counts, F.count("*").alias("total"))
+def throughput_counts(messages: DataFrame, topics, width: str = "30 seconds") -> DataFrame:
+    return (messages.groupBy(F.window("timestamp", width).alias("w"))
+            .agg(*[F.count_if(F.col("topic") == t).alias(t) for t in topics], F.count("*").alias("total"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     *topics, "total"))
 
@@ -44,58 +38,70 @@ def throughput_schema(topics) -> T.StructType:
 
 def start_throughput(messages: DataFrame, topics, out: str, checkpoint: str, trigger=None,
                      width: str = "30 seconds"):
-    return write_batches(throughput_stream(messages, topics, width), out, checkpoint, trigger)
+    return write_batches(messages.select("topic", "timestamp"), out, checkpoint, trigger, output_mode="append",
+                         transform=lambda batch: throughput_counts(batch, topics, width))
 
 
 def read_throughput(spark: SparkSession, out: str, topics) -> DataFrame:
-    final = _final(spark, out, throughput_schema(topics), ["window_start"])
+    counts = (read_batches(spark, out, throughput_schema(topics)).groupBy("window_start", "window_end")
+              .agg(*[F.sum(c).alias(c) for c in (*topics, "total")]))
     active = sum((F.col(t) > 0).cast("int") for t in topics)
-    return final.select("window_start", "window_end", *topics, "total",
-                        active.cast("int").alias("active_topics"))
+    return counts.select("window_start", "window_end", *topics, "total", active.cast("int").alias("active_topics"))
 
 
 # ---------------------------------------------------------------- road conditions
 
 ROAD_SCHEMA = T.StructType([
-    T.StructField("road_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()), T.StructField("average_speed", T.DoubleType()),
-    T.StructField("vehicle_count", T.LongType())])
-
-
-def road_conditions_stream(camera_rows: DataFrame, width: str = "5 minutes",
-                           lateness: str = "10 minutes") -> DataFrame:
-    """Camera rows in landing order → per camera and window: mean speed, distinct devices.
-
-    Event time drives a watermark ``lateness`` behind the newest event seen;
-    a repeated id is dropped while it is within the watermark (its first
-    landing wins, even one without a camera), and rows older than the
-    watermark are late and ignored, so state stays bounded.
-    Distinct devices per window are an exact set (streams allow no
-    ``count(distinct)``); a set holds at most the devices one camera sees in
-    one window.
+    T.StructField("road_id", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()), T.StructField("average_speed", T.DoubleType()),
+    T.StructField("vehicle_count", T.LongType()), T.StructField("congestion_level", T.StringType())])
+_READING = ("id", "camera_id", "device_id", "timestamp", "speed", *LANDING_ORDER)
+
+
+def _time(value: dt.datetime | None):
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def start_road_conditions(camera_rows: DataFrame, out: str, checkpoint: str, trigger=None,
+                          width: str = "5 minutes", lateness: dt.timedelta = dt.timedelta(minutes=10)):
+    """Camera rows in landing order → per camera and window: mean speed, distinct devices, label.
+
+    A row more than ``lateness`` older than the newest event of earlier batches
+    is late and ignored.  An id counts once, as it first landed, as long as its
+    window is open; a window that ends before the allowance is final, and its
+    rows are no longer carried.
     """
-    ts = parse_event_time("timestamp")
-    rows = (camera_rows.where(F.col("id").isNotNull())
-            .withColumn("event_time", ts.cast("timestamp"))
-            .where(F.col("event_time").isNotNull())
-            .withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(["id"])
-            .where(F.col("camera_id").isNotNull()))
-    return (rows.groupBy(F.col("camera_id").alias("road_id"),
-                         F.window("event_time", width).alias("w"))
-            .agg(F.avg(F.when(~F.isnan("speed"), F.col("speed"))).alias("average_speed"),
-                 F.size(F.collect_set("device_id")).cast("bigint").alias("vehicle_count"))
-            .select("road_id", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "average_speed", "vehicle_count"))
-
-
-def start_road_conditions(camera_rows: DataFrame, out: str, checkpoint: str, trigger=None):
-    return write_batches(road_conditions_stream(camera_rows), out, checkpoint, trigger)
-
-
-def read_road_conditions(spark: SparkSession, out: str) -> DataFrame:
-    final = _final(spark, out, ROAD_SCHEMA, ["road_id", "window_start"])
-    return final.select("road_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-                        F.col("window_end").cast("timestamp_ntz").alias("window_end"),
-                        "average_speed", "vehicle_count",
-                        rules.road_congestion("average_speed").alias("congestion_level"))
+    spark = camera_rows.sparkSession
+
+    def fold(batch: DataFrame, number: int) -> None:
+        rows = (batch.where("id is not null").select(*_READING)
+                .withColumns({"timestamp": parse_event_time("timestamp"), "speed": nan_to_null("speed")}))
+        limit = None
+        if number > 0:
+            before = spark.read.parquet(f"{out}/rows/batch={number - 1}")
+            limit = before.agg(F.max("late_before")).first()[0]
+            if limit is not None:
+                rows = rows.where(F.col("timestamp").isNull() | (F.col("timestamp") >= _time(limit)))
+            rows = before.where("not final").select(*_READING).unionByName(rows)
+        newest = rows.agg(F.max("timestamp")).first()[0]
+        limit = max((t for t in (limit, newest and newest - lateness) if t is not None), default=None)
+        # A reading without an event time only keeps its id taken; its landing says for how long.
+        clock = F.coalesce("timestamp", F.col("landed_at").cast("timestamp_ntz"))
+        (first_landing(rows).withColumn("clock", clock)
+         .withColumn("final", F.coalesce(F.window("clock", width)["end"] <= _time(limit), F.lit(False)))
+         .withColumn("late_before", _time(limit)).drop("clock")
+         .write.mode("overwrite").parquet(f"{out}/rows/batch={number}"))
+        done = spark.read.parquet(f"{out}/rows/batch={number}").where("final")
+        road_conditions(done, width).write.mode("overwrite").parquet(f"{out}/final/batch={number}")
+
+    return write_each_batch(camera_rows, fold, checkpoint, trigger, name=out)
+
+
+def read_road_conditions(spark: SparkSession, out: str, width: str = "5 minutes") -> DataFrame:
+    """Final windows, and open ones as they stand."""
+    written = finished_folders(spark, f"{out}/final", "batch")
+    if not written:
+        return spark.createDataFrame([], ROAD_SCHEMA)
+    final = read_batches(spark, f"{out}/final", ROAD_SCHEMA).drop("batch")
+    open_rows = spark.read.parquet(f"{out}/rows/batch={written[-1]}").where("not final")
+    return final.unionByName(road_conditions(open_rows, width))
