@@ -310,6 +310,54 @@ INCIDENT_LIFECYCLE_SQL = (
     f"resolved_at, ((epoch_us(resolved_at) - epoch_us(first_seen)) // 60000000)::bigint "
     f"as minutes_to_resolve from g join f using (incident_id) join l using (incident_id)")
 
+_FIRST_REPORTS = (
+    f"select *, {_INCIDENT_CODE} as incident_code from ({clean('emergency_reports')}) where incident_id is not null "
+    f"and \"timestamp\" is not null qualify row_number() over (partition by incident_id order by \"timestamp\", id) = 1")
+
+EMERGENCY_TRENDS_SQL = (
+    f"with i as (select l.*, split_part(r.incident_code, '_', 1) as category, date_trunc('week', l.first_seen)::date as week "
+    f"from ({INCIDENT_LIFECYCLE_SQL}) l join ({_FIRST_REPORTS}) r on l.incident_id = r.incident_id) "
+    f"select week, category, count(*), (select count(*) from i p where p.category = i.category and p.week = i.week - 7), "
+    f"count(resolved_at), avg(minutes_to_resolve) from i group by week, category")
+
+INCIDENT_TRAFFIC_IMPACT_SQL = (
+    f"with r as (select *, {_LAT} as lat from ({_FIRST_REPORTS})), "
+    f"i as (select incident_id, incident_code, {_district('lat')} as district, \"timestamp\" as t from r where lat is not null), "
+    f"k as (select *, {_LAT} as lat from ({clean('camera_readings')})), "
+    f"c as (select {_district('lat')} as district, \"timestamp\" as t, speed from k where lat is not null and speed is not null) "
+    f"select incident_id, incident_code, i.district, i.t, count(speed) filter (c.t < i.t), avg(speed) filter (c.t < i.t), "
+    f"count(speed) filter (c.t >= i.t), avg(speed) filter (c.t >= i.t) from i left join c on c.district = i.district "
+    f"and c.t >= i.t - interval 60 minutes and c.t < i.t + interval 60 minutes group by all")
+
+FLEET_METRICS_SQL = (
+    f"with r as (select id, device_id, \"timestamp\" as t, speed, {_LAT} as lat, {_LNG} as lng, 0 as source "
+    f"from ({clean('vehicle_readings')}) union all select id, device_id, \"timestamp\", speed, {_LAT}, {_LNG}, 1 "
+    f"from ({clean('gps_readings')})), d as (select *, t::date as day from r where device_id is not null and t is not null), "
+    f"p as (select *, lag(lat) over w as lat0, lag(lng) over w as lng0 from d where isfinite(lat) and isfinite(lng) "
+    f"window w as (partition by device_id, day order by t, id, source)), "
+    f"k as (select device_id, day, sum(2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - lat0) / 2), 2) + cos(radians(lat0)) "
+    f"* cos(radians(lat)) * pow(sin(radians(lng - lng0) / 2), 2))))) filter (lat0 is not null) as km from p group by all) "
+    f"select d.device_id, d.day, count(*), avg(speed), max(speed), count(*) filter (speed > 5), count(*) filter (speed > 80), "
+    f"coalesce(any_value(km), 0) from d left join k on k.device_id = d.device_id and k.day = d.day group by all")
+
+
+def _kpis() -> str:
+    def part(sql: str, columns: str) -> str:
+        return (f"select time_hour::date as report_date, {_district('latitude')} as district, {columns} from ({sql}) "
+                f"where time_hour is not null and latitude is not null group by all")
+    v = part(FACT_VEHICLE_EVENTS_SQL, "count(*) as v1, avg(speed) as v2, count(*) filter (is_speeding) as v3")
+    t = part(FACT_TRAFFIC_EVENTS_SQL, "count(*) as t1, avg(traffic_speed) as t2, count(*) filter (is_congested) as t3")
+    w = part(FACT_WEATHER_OBSERVATIONS_SQL, "count(*) as w1, count(*) filter (is_extreme_weather) as w2, "
+                                            "count(*) filter (is_air_quality_poor) as w3")
+    e = part(FACT_EMERGENCY_INCIDENTS_SQL, "count(*) as e1, count(*) filter (is_resolved) as e2")
+    zero = ", ".join(c if c in ("v2", "t2") else f"coalesce({c}, 0)"
+                     for c in ("v1", "v2", "v3", "t1", "t2", "t3", "w1", "w2", "w3", "e1", "e2"))
+    return (f"select report_date, district, {zero} from ({v}) full join ({t}) using (report_date, district) "
+            f"full join ({w}) using (report_date, district) full join ({e}) using (report_date, district)")
+
+
+CITY_KPI_REPORT_SQL = _kpis()
+
 LATE_ARRIVAL_REPORT_SQL = (
     f"with a as ({_all_clean('\"timestamp\", landed_at')}), "
     f"d as (select feed, \"timestamp\"::date as event_date, epoch_us(landed_at) - "

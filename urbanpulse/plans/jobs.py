@@ -2,8 +2,8 @@
 
 Every public function here takes ``(spark, folder)`` plus keyword
 parameters with working defaults, reads the folder's tables, and returns a
-lazy DataFrame.  Nothing is collected; Spark runs the plan when the caller
-acts on it.
+DataFrame.  Loads, key numbering and the live views' clock run Spark jobs while
+the plan is built; the rest runs when the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, live, state
+from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, live, state, trends
 from urbanpulse.schemas import FEED_ORDER, FACT_FEEDS, TOPICS
 from urbanpulse.session import prepare_session
 from urbanpulse.sources.tables import landed_feed, read_table
@@ -422,6 +422,40 @@ def rebuild_star(spark, folder, as_of: dt.datetime = BATCH_AS_OF, warehouse=None
     return counts.select("table_name", "row_count")
 
 
+def city_kpi_report(spark, folder, as_of: dt.datetime = BATCH_AS_OF, warehouse=None):
+    """Daily key figures per district from the stored star schema, also exported as CSV and JSON.
+
+    Without a ``warehouse`` the star schema is first built from the folder.
+    """
+    from urbanpulse.plans import reports
+    from urbanpulse.session import fresh_dir
+    wh = warehouse
+    if wh is None:
+        wh = new_warehouse(spark)
+        rebuild_star(spark, folder, as_of, wh)
+    wh.replace("city_kpis", reports.city_kpis(wh))
+    report = wh.read("city_kpis")
+    reports.export_report(report, fresh_dir(spark, "city-kpi-export"))
+    return report
+
+
+# ---------------------------------------------------------------- fleet and incidents
+
+def fleet_metrics(spark, folder):
+    """Distance, speeds, speeding and standstill per vehicle and day."""
+    return trends.fleet_metrics(_clean(spark, folder, "vehicle"), _clean(spark, folder, "gps"))
+
+
+def emergency_trends(spark, folder):
+    """Incidents per week and category against the week before."""
+    return trends.emergency_trends(_clean(spark, folder, "emergency"))
+
+
+def incident_traffic_impact(spark, folder, window_minutes: int = 60):
+    """Mean camera speed around each incident, before and after its first report."""
+    return trends.incident_traffic_impact(_clean(spark, folder, "emergency"), _clean(spark, folder, "traffic"), window_minutes)
+
+
 # ---------------------------------------------------------------- advertised analyses
 
 FORECAST_CUTOFF = dt.datetime(2025, 12, 15)
