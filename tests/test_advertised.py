@@ -4,8 +4,11 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
 import pandas as pd
+import pytest
 
+from urbanpulse.operators import analytics
 from urbanpulse.plans import jobs
 
 
@@ -56,47 +59,62 @@ def test_weather_traffic_correlation_matches_pandas(spark, data_root):
             assert close(r[name], want), (g, name, r[name], want)
 
 
-def test_forecast_scores_match_pandas(spark, data_root):
+def _forecast(known, cut):
+    """Expected speed by camera and hour slot, from plain means."""
+    slot = known["timestamp"].dt.hour + 24 * (known["timestamp"].dt.dayofweek >= 5)
+    city = known.groupby(slot)["speed"].mean()
+    own = known.groupby(["camera_id", slot])["speed"].agg(["sum", "count"])
+    for camera in known["camera_id"].dropna().unique():
+        for hour in pd.date_range(cut, periods=168, freq="h"):
+            at = hour.hour + 24 * (hour.dayofweek >= 5)
+            total, n = own.loc[(camera, at)] if (camera, at) in own.index else (0.0, 0)
+            yield camera, hour, (total + 20 * city.get(at, known["speed"].mean())) / (n + 20)
+
+
+def test_forecast_and_its_backtest_match_pandas(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    cutoff = dt.datetime(2025, 12, 15)
-    w = jobs.road_conditions(spark, folder).toPandas()
-    w = w[w["average_speed"].notna()].copy()
-    w["hour"] = w["window_start"].dt.hour
-    w["weekend"] = w["window_start"].dt.dayofweek >= 5
-    train, test = w[w["window_start"] < cutoff], w[w["window_start"] >= cutoff].copy()
-    prof = train.groupby(["road_id", "hour", "weekend"])["average_speed"].mean()
-    cam = train.groupby("road_id")["average_speed"].mean()
-    city = train["average_speed"].mean()
-    test["forecast"] = [prof.get((r, h, k), cam.get(r, city)) for r, h, k in
-                        zip(test["road_id"], test["hour"], test["weekend"])]
-    test["err"] = (test["forecast"] - test["average_speed"]).abs()
-    got = {r["road_id"]: r for r in jobs.traffic_speed_forecast(spark, folder, cutoff).collect()}
-    for road, part in test.groupby("road_id"):
-        assert got[road]["test_windows"] == len(part)
-        assert abs(got[road]["mae"] - part["err"].mean()) < 1e-9
-    assert abs(got[None]["mae"] - test["err"].mean()) < 1e-9
-    assert len(got) == test["road_id"].nunique() + 1
-    assert pd.notna(city)
+    rows = jobs.clean_camera_feed(spark, folder).toPandas()
+    rows = rows[rows["timestamp"].notna() & np.isfinite(rows["speed"])]
+    actual = rows.groupby(["camera_id", rows["timestamp"].dt.floor("h")])["speed"].mean()
+    scores = jobs.traffic_forecast_backtest(spark, folder, cuts=2).collect()
+    assert len(scores) == 2
+    for score in scores:
+        cut = pd.Timestamp(score["cut"])
+        known = rows[(rows["timestamp"] < cut) & (rows["landed_at"] < cut)]
+        want = {(c, h): s for c, h, s in _forecast(known, cut)}
+        got = {(r["road_id"], r["forecast_hour"]): r["expected_speed"] for r in jobs.traffic_speed_forecast(spark, folder, cut.to_pydatetime()).collect()}
+        assert got == pytest.approx(want)
+        met = [k for k in want if k in actual.index]
+        assert score["scored_hours"] == len(met)
+        assert score["forecast_mae"] == pytest.approx(np.mean([abs(want[k] - actual[k]) for k in met]))
+        assert score["baseline_mae"] == pytest.approx(np.mean([abs(known["speed"].mean() - actual[k]) for k in met]))
+
+
+def test_backtest_without_readings_has_a_row_per_cut(spark, data_root):
+    none = jobs.clean_camera_feed(spark, os.path.join(data_root, "sf0.001")).where("false")
+    got = analytics.traffic_forecast_backtest(none, [dt.datetime(2025, 12, 1), dt.datetime(2025, 12, 8)]).collect()
+    assert sorted(map(tuple, got)) == [(dt.date(2025, 12, d), 0, None, None, None) for d in (1, 8)]
 
 
 def test_vehicle_history_matches_run_length_encoding(spark, data_root):
     folder = os.path.join(data_root, "odd")
     attrs = ["make", "model", "year", "fuel_type"]
     raw = jobs.clean_vehicle_feed(spark, folder).toPandas()
-    raw = raw[raw["device_id"].notna() & raw["timestamp"].notna()].dropna(subset=attrs)
+    raw = raw[raw["device_id"].notna() & raw["timestamp"].notna()]
     want = []
     for dev, part in raw.sort_values(["timestamp", "id"]).groupby("device_id", sort=False):
-        prev, version = None, 0
+        prev, version, last = None, 0, {}
         for _, r in part.iterrows():
-            cur = tuple(r[a] for a in attrs)
+            last |= {a: r[a] for a in attrs if pd.notna(r[a])}
+            cur = tuple(last.get(a) for a in attrs)
             if cur != prev:
                 version += 1
                 want.append([dev, version, *cur, r["timestamp"], 0])
                 prev = cur
             want[-1][-1] += 1
     got = jobs.vehicle_dimension_history(spark, folder).toPandas()
-    have = sorted((r.vehicle_id, r.version, r.make, r.model, r.year, r.fuel_type,
-                   r.valid_from, r.readings) for r in got.itertuples())
-    assert have == sorted(tuple(w) for w in want)
+    have = {(r.vehicle_id, r.version): tuple(None if pd.isna(v) else v for v in (r.make, r.model, r.year, r.fuel_type, r.valid_from, r.readings))
+            for r in got.itertuples()}
+    assert have == {(w[0], w[1]): tuple(w[2:]) for w in want}
     cur = got[got["is_current"]]
     assert len(cur) == got["vehicle_id"].nunique()

@@ -194,35 +194,64 @@ def weather_traffic_correlation(traffic_raw: DataFrame, weather_raw: DataFrame)
                  F.corr("mean_speed", "wind_speed").alias("speed_wind_corr")))
 
 
-def traffic_speed_forecast(traffic_raw: DataFrame, cutoff, width: str = "5 minutes"
-                           ) -> DataFrame:
-    """Forecast each camera's window speeds after ``cutoff`` from its history before it.
-
-    The forecast for a window is the camera's mean window speed at the same
-    hour of day and weekday/weekend class before the cutoff, falling back to
-    the camera's overall mean, then the city mean.  It is scored on the
-    held-out windows: mean absolute error, the share of windows whose
-    congestion label is right, and the error of the camera-mean baseline.
-    The row with road_id NULL scores every camera together.
+#: Readings that the city's mean for an hour counts as, next to a camera's own.
+PRIOR_READINGS = 20
+
+
+def _speed_readings(traffic_raw: DataFrame) -> DataFrame:
+    return traffic_raw.where(F.col("timestamp").isNotNull() & (F.abs("speed") < float("inf"))).select(
+        F.col("camera_id").alias("road_id"), "timestamp", "landed_at", "speed")
+
+
+def _week_slot(time) -> Column:
+    """0 to 23 for the hours of a weekday, 24 to 47 for those of a weekend day."""
+    return F.hour(time) + F.when(F.dayofweek(time).isin(1, 7), 24).otherwise(0)
+
+
+def traffic_speed_forecasts(traffic_raw: DataFrame, cuts, days: int = 7) -> DataFrame:
+    """Expected speed and label of every camera for each hour of the ``days`` after each cut.
+
+    A cut's history is what had happened and landed before it.  A camera's mean
+    at the same hour of a weekday or weekend day is drawn towards the city's
+    mean for that hour while the camera has few readings.  All cuts share one
+    scan, and only sums per camera and hour slot are shuffled.  ``history_speed``
+    is the mean over the cut's whole history.
+    """
+    at = F.array(*[F.lit(c).cast("timestamp_ntz") for c in cuts])
+    known = F.filter(at, lambda c: (c > F.col("timestamp")) & (c.cast("timestamp") > F.col("landed_at")))
+    cells = (_speed_readings(traffic_raw)
+             .select("road_id", "speed", _week_slot("timestamp").alias("slot"), F.explode(known).alias("as_of"))
+             .groupBy("as_of", "road_id", "slot").agg(F.count("*").alias("n"), F.sum("speed").alias("total")))
+    # At most 48 slots per cut, whatever the data's size.
+    city = cells.groupBy("as_of", "slot").agg((F.sum("total") / F.sum("n")).alias("city_speed"))
+    history = cells.groupBy("as_of").agg((F.sum("total") / F.sum("n")).alias("history_speed"))
+    first = F.date_trunc("hour", F.col("as_of") + F.expr("interval '59:59.999999' minute to second")).cast("timestamp_ntz")
+    hours = F.sequence(first, first + F.expr(f"interval {days * 24 - 1} hours"), F.expr("interval 1 hour"))
+    own = F.try_element_at("own", F.col("slot"))
+    expected = ((F.coalesce(own["total"], F.lit(0.0)) + PRIOR_READINGS * F.coalesce("city_speed", "history_speed"))
+                / (F.coalesce(own["n"], F.lit(0)) + PRIOR_READINGS))
+    return (cells.where("road_id is not null").groupBy("as_of", "road_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("slot", F.struct("n", "total")))).alias("own"))
+            .withColumn("forecast_hour", F.explode(hours)).withColumn("slot", _week_slot("forecast_hour"))
+            .join(F.broadcast(city), ["as_of", "slot"], "left").join(F.broadcast(history), "as_of")
+            .withColumn("expected_speed", expected)
+            .select("as_of", "road_id", "forecast_hour", "expected_speed",
+                    rules.road_congestion("expected_speed").alias("congestion_level"), "history_speed"))
+
+
+def traffic_forecast_backtest(traffic_raw: DataFrame, cuts) -> DataFrame:
+    """Per cut, how far the forecast of the week after it was from the speeds then measured.
+
+    ``cuts`` are midnights at least a week apart.  The baseline forecasts the
+    mean speed of the cut's history everywhere.
     """
-    windows = road_conditions(traffic_raw, width).where(F.col("average_speed").isNotNull())
-    windows = windows.withColumns({
-        "hour": F.hour("window_start"),
-        "weekend": F.dayofweek("window_start").isin(1, 7)})
-    at = F.lit(cutoff).cast("timestamp_ntz")
-    train = windows.where(F.col("window_start") < at)
-    test = windows.where(F.col("window_start") >= at)
-    profile = train.groupBy("road_id", "hour", "weekend").agg(
-        F.avg("average_speed").alias("profile_speed"))
-    camera = train.groupBy("road_id").agg(F.avg("average_speed").alias("camera_speed"))
-    city = train.select(F.avg("average_speed")).scalar()
-    scored = (test.join(profile, ["road_id", "hour", "weekend"], "left")
-              .join(camera, "road_id", "left")
-              .withColumn("forecast", F.coalesce("profile_speed", "camera_speed", city))
-              .withColumn("baseline", F.coalesce("camera_speed", city)))
-    right_label = (rules.road_congestion("forecast") == F.col("congestion_level")).cast("double")
-    return (scored.rollup("road_id")
-            .agg(F.count("*").alias("test_windows"),
-                 F.avg(F.abs(F.col("forecast") - F.col("average_speed"))).alias("mae"),
-                 F.avg(right_label).alias("label_accuracy"),
-                 F.avg(F.abs(F.col("baseline") - F.col("average_speed"))).alias("baseline_mae")))
+    actual = (_speed_readings(traffic_raw).groupBy("road_id", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("forecast_hour"))
+              .agg(F.avg("speed").alias("speed")))
+    scores = (traffic_speed_forecasts(traffic_raw, cuts).join(actual, ["road_id", "forecast_hour"])
+              .groupBy(F.to_date("as_of").alias("cut"))
+              .agg(F.count("*").alias("scored_hours"),
+                   F.avg(F.abs(F.col("expected_speed") - F.col("speed"))).alias("forecast_mae"),
+                   F.avg(F.abs(F.col("history_speed") - F.col("speed"))).alias("baseline_mae"),
+                   F.avg((F.col("congestion_level") == rules.road_congestion("speed")).cast("double")).alias("label_accuracy")))
+    days = traffic_raw.sparkSession.createDataFrame([(c.date(),) for c in cuts], "cut date")
+    return days.join(scores, "cut", "left").withColumn("scored_hours", F.coalesce("scored_hours", F.lit(0)).cast("long"))

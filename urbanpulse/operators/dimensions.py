@@ -270,10 +270,10 @@ HISTORY_ATTRIBUTES = ("make", "model", "year", "fuel_type")
 
 
 def _run_starts(df: DataFrame, window, attrs) -> DataFrame:
-    """Number the runs of equal attributes in ``window`` order (1, 2, ...)."""
+    """Number the runs of equal attributes in ``window`` order (1, 2, ...); a missing one keeps its last value."""
+    df = df.withColumns({a: F.last(a, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0)) for a in attrs})
     current = F.struct(*attrs)
-    prev = F.lag(current).over(window)
-    start = (prev.isNull() | (prev != current)).cast("int")
+    start = (~F.lag(current).over(window).eqNullSafe(current)).cast("int")
     return df.withColumn("_start", start).withColumn(
         "_run", F.sum("_start").over(window.rowsBetween(Window.unboundedPreceding, 0)))
 
@@ -282,17 +282,16 @@ def vehicle_history(vehicle_raw: DataFrame, attrs=HISTORY_ATTRIBUTES) -> DataFra
     """Versioned (type-2) rows of each vehicle's attributes over event time.
 
     A new version starts whenever a device's attributes differ from its
-    previous reading (readings with a missing attribute are gaps, not
-    changes).  Runs are first found inside each (device, hour) — a bounded
-    group even for a device that sends a large share of all readings — and
-    then stitched across hours over one row per run, so no window ever holds
-    a device's raw readings.
+    previous reading.  A missing attribute keeps the last value reported, and
+    is NULL until there is one.  Runs are first found inside each (device,
+    minute) — a bounded group even for a device that sends a large share of all
+    readings — and then stitched across minutes over one row per run, so no
+    window ever holds a device's raw readings.
     """
     attrs = list(attrs)
     rows = (vehicle_raw.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
-            .where(F.greatest(*[F.col(a).isNull() for a in attrs]) == F.lit(False))
             .select("device_id", "timestamp", "id", *attrs,
-                    F.date_trunc("hour", "timestamp").alias("_bucket")))
+                    F.date_trunc("minute", "timestamp").alias("_bucket")))
     within = Window.partitionBy("device_id", "_bucket").orderBy("timestamp", "id")
     runs = (_run_starts(rows, within, attrs)
             .groupBy("device_id", "_bucket", "_run")

@@ -157,7 +157,7 @@ def rank_emergencies(incidents: DataFrame, severity: str | None = None,
     elif by != "timestamp":
         raise ValueError("by must be 'timestamp' or 'severity'")
     ranked = with_position(df, order)
-    return ranked.select("position", "incident_id", "severity", "timestamp")
+    return ranked.select(F.col("position").cast("int").alias("position"), "incident_id", "severity", "timestamp")
 
 
 def _newest(df: DataFrame, id_col: str, k: int) -> DataFrame:

@@ -30,5 +30,5 @@ def with_position(df: DataFrame, order, name: str = "position") -> DataFrame:
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
     out = ranked.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
-    pos = (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("int")
+    pos = (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("long")
     return out.select(pos.alias(name), *cols)

@@ -220,6 +220,11 @@ def topic_throughput(spark, folder, width: str = "30 seconds"):
 
 # ---------------------------------------------------------------- audits and reports
 
+def _computed(report: DataFrame) -> DataFrame:
+    """A report of a few rows, computed once for both its log lines and its reader."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
 def _raw_by_landing(spark, folder) -> dict:
     return {n: df.withColumnRenamed("landed_at", "ingestion_time")
             for n, df in raw(spark, folder).items()}
@@ -273,8 +278,11 @@ def batch_summary(spark, folder, as_of: dt.datetime = BATCH_AS_OF):
     return audit.batch_summary(raw_rows, fact_rows, as_of)
 
 
-def feed_quality_audit(spark, folder):
-    return audit.feed_quality_audit(landed(spark, folder))
+def feed_quality_audit(spark, folder, thresholds: dict | int = 0):
+    """Quality counts per feed; each count above its threshold is logged as an alert."""
+    report = _computed(audit.feed_quality_audit(landed(spark, folder)))
+    audit.raise_quality_alerts(report, thresholds)
+    return report
 
 
 def lake_files(spark, folder):
@@ -312,7 +320,10 @@ def state_counts(spark, folder):
 
 
 def payload_quality(spark, folder):
-    return audit.payload_quality(live_state_at(spark, folder))
+    """Issues among the live entries' payloads; their number is logged when there are any."""
+    report = _computed(audit.payload_quality(live_state_at(spark, folder)))
+    audit.warn_payload_issues(report)
+    return report
 
 
 def vehicle_locations(spark, folder, limit: int | None = 100):
@@ -385,16 +396,26 @@ def serving_entries(spark, folder):
     return live.serving_entries(r["vehicle"], roads, r["emergency"])
 
 
-def publish_feed_events(spark, folder):
-    from urbanpulse.sources.topics import publish_events
+def publish_feed_events(spark, folder, fmt: str | None = None, **options):
+    """Every landed row as a message of its topic, for backfill.
+
+    ``fmt`` and its options name the sink that the messages are written to
+    (``kafka`` with its bootstrap servers); without it they go to Parquet files
+    in the shared folder, from where they are returned.
+    """
+    from urbanpulse.session import fresh_dir
+    from urbanpulse.sources.topics import publish_events, write_topic
     parts = [publish_events(df.dropDuplicates(["source_file", "file_row"]), n)
              for n, df in landed(spark, folder).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
-
-
+    if fmt:
+        write_topic(out, fmt, **options)
+        return out
+    path = f"{fresh_dir(spark, 'topics')}/messages"
+    write_topic(out, "parquet", path=path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- warehouse loads
@@ -458,7 +479,8 @@ def incident_traffic_impact(spark, folder, window_minutes: int = 60):
 
 # ---------------------------------------------------------------- advertised analyses
 
-FORECAST_CUTOFF = dt.datetime(2025, 12, 15)
+FORECAST_FROM = dt.datetime(2025, 12, 20)
+BACKTEST_FROM = dt.date(2025, 12, 1)
 
 
 def weather_traffic_correlation(spark, folder):
@@ -467,9 +489,15 @@ def weather_traffic_correlation(spark, folder):
                                                  _clean(spark, folder, "weather"))
 
 
-def traffic_speed_forecast(spark, folder, cutoff: dt.datetime = FORECAST_CUTOFF):
-    """Held-out accuracy of a seasonal per-camera speed forecast."""
-    return analytics.traffic_speed_forecast(_clean(spark, folder, "traffic"), cutoff)
+def traffic_speed_forecast(spark, folder, as_of: dt.datetime = FORECAST_FROM):
+    """Expected speed and congestion label per camera and hour for the week after ``as_of``."""
+    return analytics.traffic_speed_forecasts(_clean(spark, folder, "traffic"), [as_of]).drop("as_of", "history_speed")
+
+
+def traffic_forecast_backtest(spark, folder, first_cut: dt.date = BACKTEST_FROM, cuts: int = 4):
+    """The forecast's errors over ``cuts`` past weeks, each unseen when it was made."""
+    start = dt.datetime.combine(first_cut, dt.time())
+    return analytics.traffic_forecast_backtest(_clean(spark, folder, "traffic"), [start + dt.timedelta(days=7 * k) for k in range(cuts)])
 
 
 def vehicle_dimension_history(spark, folder):
