@@ -20,11 +20,3 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, tokenizers, data_root,
         assert [r.ids_sha256 for r in got] == [hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest() for _, ids, _ in want]
         assert [r.decoded_sha256 for r in got] == [hashlib.sha256(t.encode()).hexdigest() for *_, t in want]
     assert byte_bpe.encode_documents(odd_docs.limit(0), ranks, jobs.WORD_PATTERN).count() == 0
-
-
-def test_any_batch_size_gives_the_same_rows(spark, tokenizers, odd_docs, monkeypatch):
-    ranks = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
-    docs = odd_docs.select("doc_id", "text").coalesce(1)
-    whole = sorted(byte_bpe.encode_documents(docs, ranks, jobs.WORD_PATTERN, with_ids=True).collect())
-    monkeypatch.setattr(byte_bpe, "BATCH", 2)
-    assert len(whole) > 4 and sorted(byte_bpe.encode_documents(docs, ranks, jobs.WORD_PATTERN, with_ids=True).collect()) == whole

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from urbanpulse.llm.common import whole_text
 
 BUCKETS = 1 << 16
-#: Documents whose distinct words are encoded together; it bounds a task's memory.
-BATCH = 4000
 #: A word never runs on past a space that a non-space follows.
 WORD_START = re.compile(r"(?= [^ \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])")
 STATE = "struct<parts: array<binary>, ranks: array<int>>"
@@ -90,7 +88,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
         words_of = regex.compile(pattern).findall
-        for b in (whole.slice(at, BATCH) for whole in batches for at in range(0, whole.num_rows, BATCH)):
+        for b in batches:
             runs, places, texts = {}, {}, []
             for text in b.column(1).to_pylist():
                 own = []
@@ -107,11 +105,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for k in range(b.num_rows):
-                doc_ids, texts, decoded = (b.column(n)[k].as_py() for n in ("doc_ids", "texts", "decoded"))
-                ids, rows = b.column("ids")[k].values, []
-                ends, flat = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().astype("<u4").tobytes()
-                packed = [flat[start:end] for start, end in zip(ends, ends[1:])]
+            for doc_ids, texts, ids, decoded in zip(*(b.column(n).to_pylist() for n in ("doc_ids", "texts", "ids", "decoded"))):
+                packed, rows = [np.array(i, "<u4").tobytes() for i in ids], []
                 for doc_id, text in zip(doc_ids, texts):
                     at = np.frombuffer(text, np.int32).tolist()
                     own = b"".join([packed[i] for i in at])
