@@ -41,6 +41,24 @@ def test_classes_equal_all_pairs(spark):
     assert sum(got[i] == want[i] for i in want) >= 0.99 * len(want)
 
 
+def test_every_copy_links_to_its_original(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 40)
+    rng = random.Random(6)
+    original = [f"w{i}" for i in range(200)]  # a made-up text; each copy changes three of its words
+    docs = [(1000, " ".join(original))]
+    for i in range(400):
+        changed = rng.sample(range(5, 195), 3)
+        docs.append((i, " ".join(f"c{i}x{k}" if k in changed else w for k, w in enumerate(original))))
+    sets = {i: shingles(t) for i, t in docs}
+    want = {i: sum(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in sets.items()) for i, a in sets.items()}
+    got = {r.doc_id: r for r in ngram_join.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert want[1000] == 400
+    assert got[1000].n_links >= 0.99 * want[1000]
+    assert all(got[i].n_links <= n for i, n in want.items())
+    assert sum(r.n_links for r in got.values()) >= 0.98 * sum(want.values())
+    assert {r.class_id for r in got.values()} == {0}
+
+
 def test_connected_groups(spark):
     rng = random.Random(5)
     links = [(i, i + 1) for i in range(60)] + [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(150)] + [(500, i) for i in range(501, 560)]

@@ -1,10 +1,9 @@
-"""Near-duplicate texts: a similarity join on word shingles through an LSH forest.
+"""Near-duplicate texts: a similarity join on word shingles through MinHash trees.
 
-Each distinct text has one MinHash signature per tree.  Sorted by signature, the
-leaves of a prefix trie lie so that texts with the longest common prefix are
-neighbours.  A text meets its neighbours however short the shared prefix, down to
-the length at which the trees together still find the target share of pairs at
-the threshold.  Whatever meets is verified on the full shingle sets, and the
+Each distinct text has one MinHash signature per tree.  Texts whose signatures
+start alike share a branch; the prefix is as long as lets the trees together find
+the target share of pairs at the threshold.  All texts of a branch are compared
+with each other on their full shingle sets, a large branch in blocks, and the
 verified links' connected groups are the classes.
 """
 
@@ -15,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.common import saved, whole_text
@@ -26,6 +25,9 @@ TREES = 14
 DEPTH = 7
 TARGET_RECALL = 0.99
 REMEMBERED_WORDS = 500_000
+#: Texts and shingles of a branch that one task compares with as many others.
+BLOCK_TEXTS = 1000
+BLOCK_SHINGLES = 500_000
 
 
 def shortest_prefix(similarity: float = SIMILARITY, trees: int = TREES, recall: float = TARGET_RECALL) -> int:
@@ -58,66 +60,135 @@ class Shingler:
         return np.unique((mixed ^ (mixed >> np.uint64(32))).astype(np.uint32))
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """TREES x DEPTH minima for each non-empty set."""
-    odd = np.random.default_rng(12).integers(0, 1 << 31, (TREES * DEPTH, 2), np.uint32) * np.uint32(2) + np.uint32(1)
+def branches(sets: list[np.ndarray], prefix: int) -> np.ndarray:
+    """For each non-empty set its branch in every tree: a hash of the tree and its first ``prefix`` minima."""
+    odd = np.random.default_rng(12).integers(0, 1 << 31, (TREES, DEPTH, 2), np.uint32) * np.uint32(2) + np.uint32(1)
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets)])[:-1]
-    out = np.empty((len(sets), TREES * DEPTH), np.uint32)
-    for k, (a, b) in enumerate(odd):
-        x = (flat ^ b) * a
-        x ^= x >> np.uint32(15)
-        x *= np.uint32(0x2C1B3C6D)
-        out[:, k] = np.minimum.reduceat(x ^ (x >> np.uint32(13)), starts)
-    return out
-
-
-def _shingled(docs: DataFrame) -> DataFrame:
-    """id, text -> id, content (a digest of the set; null without words), leaves (one signature per tree)."""
+    out = np.empty((len(sets), TREES), np.uint64)
+    for tree in range(TREES):
+        branch = np.full(len(sets), tree + 1, np.uint64)
+        for a, b in odd[tree, :prefix]:
+            x = (flat ^ b) * a
+            x ^= x >> np.uint32(15)
+            x *= np.uint32(0x2C1B3C6D)
+            branch = (branch ^ np.minimum.reduceat(x ^ (x >> np.uint32(13)), starts)) * np.uint64(0x9E3779B97F4A7C15)
+            branch ^= branch >> np.uint64(29)
+        out[:, tree] = branch
+    return out.view(np.int64)
+
+
+def _shingled(docs: DataFrame, prefix: int) -> DataFrame:
+    """row, id, text -> row, id, content (a digest of the set; null without words), n_shingles, branches, shingles."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 b = whole.slice(at, 500)
-                sets = [shingler.of(t) for t in b.column(1).to_pylist()]
+                sets = [shingler.of(t) for t in b.column(2).to_pylist()]
                 filled = [s for s in sets if len(s)]
-                leaves = iter(signatures(filled).astype(">u4").reshape(len(filled), TREES, DEPTH) if filled else ())
-                rows = [(hashlib.blake2b(s, digest_size=16).digest(), [t.tobytes() for t in next(leaves)]) if len(s) else (None, [])
-                        for s in sets]
-                yield pa.RecordBatch.from_arrays([b.column(0), pa.array([r[0] for r in rows], pa.binary()),
-                                                  pa.array([r[1] for r in rows], pa.list_(pa.binary()))], ["id", "content", "leaves"])
-
-    return docs.mapInArrow(measure, "id long, content binary, leaves array<binary>")
+                found = iter(branches(filled, prefix) if filled else ())
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0), b.column(1),
+                     pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                     pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([next(found) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                     pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["row", "id", "content", "n_shingles", "branches", "shingles"])
 
+    return docs.mapInArrow(measure, "row long, id long, content binary, n_shingles long, branches array<long>, shingles binary")
 
-def _sets(docs: DataFrame) -> DataFrame:
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([shingler.of(t).tobytes() for t in b.column(1).to_pylist()],
-                                                                    pa.binary())], ["id", "shingles"])
-
-    return docs.mapInArrow(collect, "id long, shingles binary")
 
+def _cells(distinct: DataFrame) -> DataFrame:
+    """row, id, branches, n_shingles -> row, id and ``cells``: where the text meets others.
 
-def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
-    """a, b, left, right -> a, b and the exact similarity of those that reach ``threshold``."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A cell is a pair of blocks of one branch, or one block with itself.  Of
+    branches with the same texts only the first tree's is used.
+    """
+    leaves = distinct.select("row", "id", "n_shingles", F.posexplode("branches").alias("tree", "branch"))
+    shared = (leaves.groupBy("tree", "branch").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"),
+                                                   F.bit_xor(F.xxhash64("row")).alias("texts")).where("n > 1")
+              .groupBy("n", "texts").agg(F.min(F.struct("tree", "branch", "size")).alias("first"))
+              .select("first.tree", "first.branch",
+                      F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("first.size") / BLOCK_SHINGLES)).alias("blocks")))
+    return (leaves.join(shared, ["tree", "branch"]).withColumn("block", F.pmod(F.xxhash64("row", "tree"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .groupBy("row", "id").agg(F.collect_list(F.struct(
+                "tree", "branch", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")).alias("cells")))
+
+
+def _links_of_cell(tree: int, n_low: int, ids: np.ndarray, trees: np.ndarray, sets: list[np.ndarray],
+                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each text of a cell its number of links and a text it is connected with.
+
+    The first ``n_low`` texts are compared with the others, or with each other if
+    there are no others.  Pairs that share a branch of an earlier tree are left to that.
+    """
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own = np.split(codes, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(codes), np.int32)
+    n_links, group = np.zeros(len(sets), np.int64), np.arange(len(sets))
+    for a in range(n_low):
+        after = a + 1 if n_low == len(sets) else n_low
+        least, most = np.minimum(sizes[a], sizes[after:]), np.maximum(sizes[a], sizes[after:])
+        fresh = (trees[after:, :tree] != trees[a, :tree]).all(1) & (least >= threshold * most)
+        near = after + np.flatnonzero(fresh)
+        if not len(near):
+            continue
+        held[own[a]] = 1
+        common = np.add.reduceat(held[np.concatenate([own[b] for b in near])], np.cumsum(sizes[near]) - sizes[near])
+        held[own[a]] = 0
+        near = near[common / (sizes[a] + sizes[near] - common) >= threshold]
+        n_links[a] += len(near)
+        n_links[near] += 1
+        joined = np.unique(group[[a, *near]])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    return n_links, ids[group]
+
+
+def _linked(met: DataFrame, threshold: float) -> DataFrame:
+    """Texts by cell -> id, near (a text connected with it by verified links) and n_links, the links found in the cell."""
+    def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, last = [], None
         for b in batches:
-            near = []
-            for left, right in zip(b.column("left").to_pylist(), b.column("right").to_pylist()):
-                sizes = len(left) // 4, len(right) // 4
-                if min(sizes) < threshold * max(sizes):
-                    near.append(0.0)
+            keys = np.stack([b.column(k).to_numpy() for k in ("tree", "branch", "low", "high")], axis=1)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
                     continue
-                both = np.sort(np.concatenate([np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                near.append(common / (sum(sizes) - common))
-            found = np.array(near) >= threshold
-            yield pa.RecordBatch.from_arrays([b.column("a"), b.column("b"), pa.array(near, pa.float64())],
-                                             ["a", "b", "similarity"]).filter(pa.array(found, pa.bool_()))
+                if held and tuple(keys[start]) != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(b.slice(start, end - start))
+                last = tuple(keys[start])
+        if held:
+            yield pa.Table.from_batches(held)
 
-    return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, similarity double")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = [], 0
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)])) for k in range(3)],
+                                              ["id", "near", "n_links"])
+        for cell in whole_cells(batches):
+            low, high = cell.column("low")[0].as_py(), cell.column("high")[0].as_py()
+            blocks, ids = cell.column("block").to_numpy(), cell.column("id").to_numpy()
+            n_low = int((blocks == low).sum())
+            if len(ids) < 2 or low != high and n_low in (0, len(ids)):
+                continue
+            trees = cell.column("branches").combine_chunks().flatten().to_numpy().reshape(len(ids), TREES)
+            sets = [np.frombuffer(s, np.uint32) for s in cell.column("shingles").to_pylist()]
+            n_links, near = _links_of_cell(cell.column("tree")[0].as_py(), n_low, ids, trees, sets, threshold)
+            some = n_links > 0
+            found.append((ids[some], near[some], n_links[some]))
+            n += int(some.sum())
+            if n > 5000:
+                yield batch()
+                found, n = [], 0
+        yield batch()
+
+    return met.mapInArrow(compare, "id long, near long, n_links long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -150,27 +221,22 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, id_column: s
     similarity of ``threshold`` or more; a shorter text is one shingle.  A class
     holds everything connected by verified links and is named by its smallest id.
     ``n_links`` counts the different texts that the document's text was found
-    similar to.  Texts with the same set share one place in the forest.  A row
+    similar to.  Texts with the same set count as one text.  A row
     without words is a class of its own; rows with the same id share theirs.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
-    shingled = saved(_shingled(texts), "signatures")
-    distinct = shingled.where("content is not null").groupBy("content").agg(F.min("id").alias("id"), F.first("leaves").alias("leaves"))
-    prefix = 4 * shortest_prefix(threshold)
-    leaves = (distinct.where("id is not null").select("id", F.posexplode("leaves").alias("tree", "leaf"))
-              .withColumn("branch", F.expr(f"substring(leaf, 1, {prefix})")))
-    order = Window.partitionBy("tree", "branch").orderBy("leaf", "id")
-    whole = Window.partitionBy("tree", "branch")
-    met = (leaves.select("id", F.lag("id").over(order).alias("near"), F.min("id").over(whole).alias("least"))
-           .select("id", F.explode(F.array("near", "least")).alias("near")).where("near is not null and near != id"))
-    pairs = saved(met.select(F.greatest("id", "near").alias("a"), F.least("id", "near").alias("b")).distinct(), "candidates")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
+    shingled = saved(_shingled(texts, shortest_prefix(threshold)), "shingles")
+    distinct = (shingled.where("content is not null").groupBy("content")
+                .agg(F.min("id").alias("id"), F.min(F.struct("row", "n_shingles", "branches")).alias("text")))
+    cells = _cells(distinct.where("id is not null").select("id", "text.*"))
     # The same plan for few and for many candidates: a merge join, whose disk use follows the texts.
-    sets = saved(_sets(texts.join(asked.hint("merge"), "id").dropDuplicates(["id"])), "shingle-sets")
-    joined = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b"))
-    links = saved(_verified(joined, threshold), "verified-links")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    classes = (distinct.select("content", "id").join(connected(links).toDF("id", "root"), "id", "left").join(degrees, "id", "left")
+    met = (shingled.select("row", "branches", "shingles").join(cells.hint("merge"), "row")
+           .select("id", "branches", "shingles", F.explode("cells").alias("cell")).select("cell.*", "id", "branches", "shingles")
+           .repartition("tree", "branch", "low", "high").sortWithinPartitions("tree", "branch", "low", "high", "block"))
+    links = saved(_linked(met, threshold), "verified-links")
+    degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    groups = connected(links.select(F.col("id").alias("a"), F.col("near").alias("b"))).toDF("id", "root")
+    classes = (distinct.select("content", "id").join(groups, "id", "left").join(degrees, "id", "left")
                .select("content", F.coalesce("root", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     return shingled.select("id", "content").join(classes, "content", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
