@@ -1,6 +1,7 @@
 """The word model learns order, and its slopes are those of its loss."""
 
 import random
+import zlib
 
 import numpy as np
 
@@ -34,6 +35,23 @@ def test_ordered_text_is_likelier_than_shuffled(spark):
     assert all(score[0] > s + 0.5 for i, s in score.items() if i)
 
 
+def test_rare_word_keeps_its_own_count(spark):
+    same = lambda w: zlib.crc32(w.encode()) % 65536
+    rare = next(w for w in (f"x{i}" for i in range(10**7)) if same(w) == same("often"))  # made up: equal in the hash's last 16 bits
+    docs = spark.createDataFrame([(i, "often seen") for i in range(500)] + [(500, f"{rare} seen")], "doc_id long, text string")
+    words = lm_scoring.word_slots(docs)
+    tested = lm_scoring.word_slots(spark.createDataFrame([(0, "often seen"), (1, f"{rare} seen")], "doc_id long, text string"))
+    score = {r.doc_id: r.per_word for r in lm_scoring.score_documents(tested, lm_scoring.fit_scorer(words, rounds=20)).collect()}
+    assert score[0] > score[1] + 1
+
+
+def test_classes_grow_with_the_words(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(i * 100, i * 100 + 100))) for i in range(200)], "doc_id long, text string")
+    vocabulary = lm_scoring.fit_vocabulary(lm_scoring.word_slots(docs))
+    assert vocabulary.words.count() == 20_000
+    assert vocabulary.classes > 2 * lm_scoring.CLASSES
+
+
 def test_odd_rows(spark, odd_docs):
     odd = lm_scoring.word_slots(odd_docs)
     for docs in (odd_docs, odd_docs.limit(0)):
