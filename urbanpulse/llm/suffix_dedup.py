@@ -3,9 +3,9 @@
 A byte goes if a string of ``WINDOW`` bytes covering it also starts earlier.
 Every such string has a sample, its smallest hashed gram, which equal strings
 share wherever they stand.  So the strings of a text fall into stretches with
-the same sample, and a sparse suffix array holds one entry per stretch.  Each
-batch of texts gets such an array; batches are scanned against a family of
-levels, where levels of similar size merge, and of two equal stretches the later
+the same sample, and a table sorted by hash holds one 64-bit fingerprint per
+stretch.  Each batch of texts gets such a table; equal fingerprints are looked up
+in a family of levels, where levels of similar size merge, and of two equal stretches the later
 one is reported.  Only where a sample has different stretches (the borders of
 repeated passages) are the strings themselves compared in a second round, by the
 same family of levels.
@@ -74,7 +74,7 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def stretches(ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """The sparse suffix entries of some texts."""
+    """The fingerprints of some texts' stretches."""
     raw, starts, ends = _joined(texts)
     if len(raw) < WINDOW:
         return np.zeros(0, ENTRY)
