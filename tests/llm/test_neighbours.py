@@ -35,3 +35,13 @@ def test_odd_vectors(spark):
     assert [(r.rank, r.vec_id) for r in got if r.query_id == 0] == [(i, i) for i in range(1, 6)]
     assert {r.query_id for r in got} <= {0, 50}
     assert neighbours.nearest_vectors(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_small_tables_give_all_candidates(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 3)
+    rng = np.random.default_rng(8)
+    rows = [(i * 50, rng.normal(size=64).tolist()) for i in range(6)] + [(1000 + i * 50, rng.normal(size=48).tolist()) for i in range(4)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_vectors(df, df).orderBy("query_id", "rank").collect()
+    want = brute_force(rows)
+    assert {q: [r.vec_id for r in got if r.query_id == q] for q in want} == {q: [i for i, _ in near] for q, near in want.items()}

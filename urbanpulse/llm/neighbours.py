@@ -3,7 +3,8 @@
 Each table turns the unit vectors by a pseudo-rotation (random signs and a fast
 Hadamard transform, three times) and files a vector under the signed axis
 nearest to it.  A query looks under several of its nearest axes in every table;
-what it meets there is ranked by the exact cosine of the original vectors.
+what it meets there is ranked by the exact cosine of the original vectors.  A
+query that meets too few is compared with all vectors of its length.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.llm.common import saved
+
 TABLES = 8
 #: Axes that a query looks under in each table, of twice the dimension.
 PROBES = 14
@@ -79,6 +82,23 @@ def _filed(vectors: DataFrame, probes: int, slices: int, copies: int, is_query:
     return vectors.mapInArrow(file, "size int, place long, is_query boolean, id long, vector binary")
 
 
+def _all_of_a_length(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Blocks in which each query meets every vector of its length, as rows like those of :func:`_filed`."""
+    def sized(df: DataFrame) -> DataFrame:
+        return df.select("id", F.col("vector").cast("array<double>").alias("vector"), F.size("vector").alias("size"))
+
+    vectors, queries = sized(vectors), sized(queries)
+    blocks = (vectors.groupBy("size").agg((1 + F.floor(F.count("*") / BLOCK)).alias("vector_blocks"))
+              .join(queries.groupBy("size").agg((1 + F.floor(F.count("*") / BLOCK)).alias("query_blocks")), "size"))
+
+    def dealt(df: DataFrame, own: str, other: str, is_query: bool) -> DataFrame:
+        return (df.join(F.broadcast(blocks), "size").withColumn(own, F.pmod(F.xxhash64("id"), own))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+                .select("size", F.struct("query_blocks", "vector_blocks").alias("place"), F.lit(is_query).alias("is_query"), "id", "vector"))
+
+    return dealt(vectors, "vector_blocks", "query_blocks", False).unionByName(dealt(queries, "query_blocks", "vector_blocks", True))
+
+
 def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id",
                     vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows of ``embeddings`` found for each of ``queries``: query_id, rank, vec_id, score.
@@ -103,7 +123,9 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5, id_co
         asked, ids = table.column("is_query").to_numpy(), table.column("id").to_numpy()
         order = np.argsort(ids, kind="stable")
         asked, ids = asked[order], ids[order]
-        x = np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float64).reshape(len(ids), -1)[order]
+        vectors = table.column("vector").combine_chunks()
+        x = np.frombuffer(b"".join(vectors.to_pylist()), np.float64) if pa.types.is_binary(vectors.type) else vectors.flatten().to_numpy()
+        x = x.reshape(len(ids), -1)[order]
         x = x / np.abs(x).max(1, keepdims=True)
         norms = np.sqrt((x * x).sum(1))
         there, found = x[~asked], []
@@ -121,7 +143,17 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5, id_co
     met = (_filed(index, 1, vector_blocks, query_blocks, False)
            .unionByName(_filed(queries, PROBES, query_blocks, vector_blocks, True))
            .groupBy("size", "place").applyInArrow(compare, "query_id long, vec_id long, near double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (met.groupBy("query_id", "vec_id").agg(F.max("near").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (pairs.groupBy("query_id", "vec_id").agg(F.max("near").alias("score"))
+                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+
+    found = saved(ranked(met), "neighbours")
+    enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    few = queries.join(enough, "id", "left_anti")
+    if few.isEmpty():
+        return found
+    everything = _all_of_a_length(index, few).groupBy("size", "place").applyInArrow(compare, "query_id long, vec_id long, near double")
+    return ranked(found.select("query_id", "vec_id", F.col("score").alias("near")).unionByName(everything))
