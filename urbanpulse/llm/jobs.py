@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import byte_bpe, exact_dedup, lm_scoring, neighbours, ngram_join, packing, quality, sharding, suffix_dedup
+from urbanpulse.llm import byte_bpe, exact_dedup, lm_scoring, mixing, neighbours, ngram_join, packing, quality, sharding, suffix_dedup, vector_codes
+from urbanpulse.llm.common import saved
 from urbanpulse.sources.tables import read_table
 
 
@@ -60,6 +61,23 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return lm_scoring.score_documents(words, lm_scoring.fit_scorer(words))
 
 
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document enter a mix of one and a half times all texts, by source weights 5, 2, 1."""
+    mix = mixing.mixed(read_table(spark, folder, "documents"), weights=(5, 2, 1))
+    return mix.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's 16-byte code, its error, and the error of all embeddings with its label."""
+    coded, codebooks = vector_codes.encoded_vectors(read_table(spark, folder, "embeddings"))
+    coded = saved(coded.select("row_data.vec_id", "row_data.label", "codes", "error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    two_digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.array_join(two_digits, "").alias("code"), "error", "label_error",
+                    F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")))
+
+
 #: How the byte-level vocabulary splits text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
