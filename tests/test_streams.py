@@ -12,6 +12,7 @@ from urbanpulse.operators import analytics, state
 from urbanpulse.operators.state import route_state
 from urbanpulse.schemas import MESSAGE, STATE_WRITE, TOPICS, TRAFFIC, landed_schema
 from urbanpulse.streaming import expiry, ingest, windows
+from urbanpulse.streaming.jobs import road_conditions_stream
 from urbanpulse.streaming.sinks import await_all
 
 
@@ -83,8 +84,8 @@ def test_expiry_evicts_after_one_lifetime_and_equal_means_expired(spark, tmp_pat
     assert got == {"b": '{"v": 2}', "z": "{}"}
     want = state.live_state_at(df, F.lit(as_of), 0)
     assert sorted(r["key"] for r in want.collect()) == sorted(got)
-    expiry.evict(spark, out, late_seconds=0)
-    kept = {r["key"] for r in spark.read.parquet(f"{out}/base=2").collect()}
+    base = expiry.evict(spark, out, late_seconds=0)
+    kept = {r["key"] for r in spark.read.parquet(f"{out}/base={base}").collect()}
     assert kept == {"b", "z"}
     assert sorted(r["key"] for r in expiry.read_expiry(spark, out, as_of).collect()) == ["b", "z"]
 
@@ -118,6 +119,25 @@ def test_road_stream_counts_each_row_once_and_skips_late_rows(spark, tmp_path):
     assert got == {0: (15.0, 2), 40: (40.0, 2)}
 
 
+def test_an_id_counts_once_even_after_its_window_has_closed(spark, tmp_path):
+    base = dt.datetime(2025, 12, 1, 10)
+
+    def reading(i, minute, speed, landed):
+        at = base + dt.timedelta(minutes=minute)
+        return (i, "d-" + i, "CAM-1", at.isoformat(), None, [40.0, -74.0], "N", speed, f"f{landed}", 0, base + dt.timedelta(hours=landed))
+
+    # made-up camera readings, one file each: "a" comes back an hour later, when its window is final, with another speed
+    src, work = str(tmp_path / f"{TRAFFIC.table}.parquet"), str(tmp_path / "work")
+    for n, row in enumerate([reading("a", 0, 10.0, 0), reading("b", 59, 20.0, 1), reading("a", 61, 90.0, 2), reading("c", 62, 30.0, 3)]):
+        spark.createDataFrame([row], landed_schema(TRAFFIC)).coalesce(1).write.mode("append").parquet(src)
+        if n == 1:
+            road_conditions_stream(spark, str(tmp_path), work, maxFilesPerTrigger=1)
+    for _ in range(2):
+        got = road_conditions_stream(spark, str(tmp_path), work, maxFilesPerTrigger=1).collect()
+        assert sorted((r.window_start.hour, r.window_start.minute, r.average_speed, r.vehicle_count) for r in got) == [
+            (10, 0, 10.0, 1), (10, 55, 20.0, 1), (11, 0, 30.0, 1)]
+
+
 def test_dual_sink_writes_lake_and_state_for_one_feed(spark, data_root, tmp_path):
     msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
     src = str(tmp_path / "src")
@@ -282,7 +302,6 @@ def test_each_alert_is_raised_once(spark, tmp_path):
 
 def test_a_road_reading_counts_as_it_first_landed(spark, data_root):
     from urbanpulse.plans import jobs
-    from urbanpulse.streaming.jobs import road_conditions_stream
     for name in ("sf0.001", "odd"):
         folder = os.path.join(data_root, name)
         got = sorted(map(str, road_conditions_stream(spark, folder).collect()))

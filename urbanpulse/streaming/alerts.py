@@ -17,7 +17,8 @@ def city_alerts(messages: DataFrame) -> DataFrame:
 
     On a stream the alerts already raised are kept as state, without a time
     limit: a message repeated at any time, or a topic that lags, raises nothing
-    twice.  The state grows with the alerts, not with the messages.
+    twice.  The state grows with the alerts, not with the messages; start the
+    query in :func:`urbanpulse.streaming.sinks.state_on_disk` to keep it off the heap.
     """
     weather, emergency = F.col("weather"), F.col("emergency")
     extreme = rules.is_extreme_weather(*[nan_to_null(weather[c]) for c in ("temperature", "wind_speed", "precipitation")])

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from urbanpulse.operators.state import route_state
 from urbanpulse.schemas import MESSAGE, STATE_WRITE, TOPICS, TRAFFIC, landed_schema
 from urbanpulse.session import fresh_dir, prepare_session
-from urbanpulse.sources.tables import stream_table
+from urbanpulse.sources.tables import read_table, stream_table
 from urbanpulse.streaming import alerts, expiry, ingest, windows
-from urbanpulse.streaming.sinks import await_all, default_state_partitions, state_partitions, write_lake
+from urbanpulse.streaming.sinks import await_all, state_on_disk, write_lake
 
 STREAM_TIMEOUT_SECONDS = 1800
 
@@ -59,20 +59,29 @@ def topic_throughput_stream(spark: SparkSession, folder: str, work: str | None =
     return windows.read_throughput(spark, f"{work}/out", TOPICS)
 
 
+def _follow_writes(spark: SparkSession, folder: str, work: str, **options):
+    """Run the write log through the expiring state; returns the newest write's time."""
+    prepare_session(spark)
+    writes = stream_table(spark, folder, "state_writes", STATE_WRITE, **options)
+    await_all([expiry.start_expiry(writes, f"{work}/out", f"{work}/checkpoint")], STREAM_TIMEOUT_SECONDS)
+    return read_table(spark, folder, "state_writes").select(F.max("written_at")).scalar()
+
+
 def expire_state_stream(spark: SparkSession, folder: str, work: str | None = None,
                         **options) -> DataFrame:
-    """The write log as a stream with eviction; live entries at the newest write."""
-    prepare_session(spark)
+    """The write log as a stream whose keys leave the state as they expire; live entries at the newest write."""
     work = work or fresh_dir(spark, "expiry")
-    writes = stream_table(spark, folder, "state_writes", STATE_WRITE, **options)
-    await_all([expiry.start_expiry(writes, f"{work}/out", f"{work}/checkpoint")],
-              STREAM_TIMEOUT_SECONDS)
-    expiry.evict(spark, f"{work}/out")
-    newest = (spark.read.schema(STATE_WRITE).parquet(f"{folder.rstrip('/')}/state_writes.parquet")
-              .select(F.max("written_at")).scalar())
+    newest = _follow_writes(spark, folder, work, **options)
     return expiry.read_expiry(spark, f"{work}/out", newest)
 
 
+def live_updates_stream(spark: SparkSession, folder: str, work: str | None = None, **options) -> DataFrame:
+    """Every cache entry that appears, changes or expires, as dashboards are told."""
+    work = work or fresh_dir(spark, "updates")
+    newest = _follow_writes(spark, folder, work, **options)
+    return expiry.read_updates(spark, f"{work}/out", newest)
+
+
 def road_conditions_stream(spark: SparkSession, folder: str, work: str | None = None, **options) -> DataFrame:
     """Road conditions per camera and five minutes, computed as camera rows land."""
     prepare_session(spark)
@@ -87,7 +96,7 @@ def city_alerts_stream(spark: SparkSession, folder: str, work: str | None = None
     prepare_session(spark)
     work = work or fresh_dir(spark, "alerts")
     found = alerts.city_alerts(message_stream(spark, folder, **options))
-    with state_partitions(spark, default_state_partitions(spark)):
+    with state_on_disk(spark):
         query = write_lake(found, f"{work}/out", f"{work}/checkpoint")
     await_all([query], STREAM_TIMEOUT_SECONDS)
     return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{work}/out")

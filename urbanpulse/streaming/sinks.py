@@ -8,6 +8,7 @@ every sink is exactly-once together with the query's checkpoint.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,23 @@ class state_partitions:
         return False
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Start a stateful query whose state lies on disk (RocksDB) and is copied to its checkpoint.
+
+    Keys are looked up there behind Bloom filters, so a set of keys that is kept
+    for good takes disk space but no growing memory.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        with state_partitions(spark, default_state_partitions(spark)):
+            yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def default_state_partitions(spark) -> int:
     """One state partition per core the cluster offers."""
     return max(1, spark.sparkContext.defaultParallelism)
@@ -110,9 +128,11 @@ def write_batches(stream: DataFrame, path: str, checkpoint: str, trigger=None,
         return _trigger(writer, trigger).start()
 
 
-def write_each_batch(stream: DataFrame, write, checkpoint: str, trigger=None, name: str = "stream") -> StreamingQuery:
+def write_each_batch(stream: DataFrame, write, checkpoint: str, trigger=None, name: str = "stream",
+                     output_mode: str = "append") -> StreamingQuery:
     """Stream → ``write(batch, batch_id)``, which must give the same files when a batch is replayed."""
-    writer = stream.writeStream.foreachBatch(logged(write, name)).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(logged(write, name))
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 

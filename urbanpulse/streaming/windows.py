@@ -2,8 +2,9 @@
 
 Message counts add up, so each micro-batch stores its own and readers sum them:
 no state, no watermark, and a topic that lags behind the others loses nothing.
-Road conditions need each event once, so the rows of open windows are carried
-from batch to batch until the windows are final.
+Road conditions need each event once: all ids that have been counted stay in the
+query's state on disk, and the rows of open windows are carried from batch to
+batch until the windows are final.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import types as T
 
 from urbanpulse.functions.timeparse import parse_event_time
 from urbanpulse.operators.analytics import road_conditions
-from urbanpulse.operators.clean import LANDING_ORDER, first_landing, nan_to_null
-from urbanpulse.streaming.sinks import finished_folders, read_batches, write_batches, write_each_batch
+from urbanpulse.operators.clean import LANDING_ORDER, nan_to_null
+from urbanpulse.streaming.sinks import finished_folders, read_batches, state_on_disk, write_batches, write_each_batch
 
 
 # ---------------------------------------------------------------- topic throughput
@@ -62,39 +63,49 @@ def _time(value: dt.datetime | None):
     return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def first_readings(camera_rows: DataFrame) -> DataFrame:
+    """Each id of a micro-batch as it first landed; ``is_new`` tells whether it did so in this batch.
+
+    The state holds every id for good, so start the query in :func:`state_on_disk`.
+    """
+    return (camera_rows.where("id is not null").select(*_READING, F.current_timestamp().alias("batch_time")).groupBy("id")
+            .agg(F.min_by(F.struct(*_READING[1:]), F.struct(*LANDING_ORDER)).alias("first"),
+                 F.min("batch_time").alias("since"), F.max("batch_time").alias("seen"))
+            .select("id", "first.*", (F.col("since") == F.col("seen")).alias("is_new")))
+
+
 def start_road_conditions(camera_rows: DataFrame, out: str, checkpoint: str, trigger=None,
                           width: str = "5 minutes", lateness: dt.timedelta = dt.timedelta(minutes=10)):
     """Camera rows in landing order → per camera and window: mean speed, distinct devices, label.
 
-    A row more than ``lateness`` older than the newest event of earlier batches
-    is late and ignored.  An id counts once, as it first landed, as long as its
-    window is open; a window that ends before the allowance is final, and its
-    rows are no longer carried.
+    An id counts once, as it first landed, whenever it comes back.  A row more than
+    ``lateness`` older than the newest event of earlier batches is late and
+    ignored.  A window that ends before the allowance is final, and its rows are
+    no longer carried.
     """
     spark = camera_rows.sparkSession
 
     def fold(batch: DataFrame, number: int) -> None:
-        rows = (batch.where("id is not null").select(*_READING)
-                .withColumns({"timestamp": parse_event_time("timestamp"), "speed": nan_to_null("speed")}))
+        rows = (batch.where("is_new").select(*_READING)
+                .withColumns({"timestamp": parse_event_time("timestamp"), "speed": nan_to_null("speed")})
+                .where("timestamp is not null"))
         limit = None
         if number > 0:
             before = spark.read.parquet(f"{out}/rows/batch={number - 1}")
-            limit = before.agg(F.max("late_before")).first()[0]
+            limit = spark.read.parquet(f"{out}/clock/batch={number - 1}").first()[0]
             if limit is not None:
-                rows = rows.where(F.col("timestamp").isNull() | (F.col("timestamp") >= _time(limit)))
+                rows = rows.where(F.col("timestamp") >= _time(limit))
             rows = before.where("not final").select(*_READING).unionByName(rows)
         newest = rows.agg(F.max("timestamp")).first()[0]
         limit = max((t for t in (limit, newest and newest - lateness) if t is not None), default=None)
-        # A reading without an event time only keeps its id taken; its landing says for how long.
-        clock = F.coalesce("timestamp", F.col("landed_at").cast("timestamp_ntz"))
-        (first_landing(rows).withColumn("clock", clock)
-         .withColumn("final", F.coalesce(F.window("clock", width)["end"] <= _time(limit), F.lit(False)))
-         .withColumn("late_before", _time(limit)).drop("clock")
+        (rows.withColumn("final", F.coalesce(F.window("timestamp", width)["end"] <= _time(limit), F.lit(False)))
          .write.mode("overwrite").parquet(f"{out}/rows/batch={number}"))
+        spark.range(1).select(_time(limit).alias("late_before")).write.mode("overwrite").parquet(f"{out}/clock/batch={number}")
         done = spark.read.parquet(f"{out}/rows/batch={number}").where("final")
         road_conditions(done, width).write.mode("overwrite").parquet(f"{out}/final/batch={number}")
 
-    return write_each_batch(camera_rows, fold, checkpoint, trigger, name=out)
+    with state_on_disk(spark):
+        return write_each_batch(first_readings(camera_rows), fold, checkpoint, trigger, name=out, output_mode="update")
 
 
 def read_road_conditions(spark: SparkSession, out: str, width: str = "5 minutes") -> DataFrame:
