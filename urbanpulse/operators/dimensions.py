@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import rules
-from urbanpulse.operators.ordering import with_position
+from urbanpulse.operators.ordering import with_number
 from urbanpulse.schemas import FEEDS, FEED_ORDER
 
 CALENDAR_START = dt.datetime(2023, 1, 1)
@@ -201,15 +201,14 @@ def insert_missing(target: DataFrame, source: DataFrame, keys) -> DataFrame:
 
 
 def append_keys(new: DataFrame, key: str, natural, taken: DataFrame) -> DataFrame:
-    """Number new rows after the largest key already taken, in natural-key order.
+    """Number new rows after the largest key already taken.
 
-    Like an auto-increment column, but deterministic: rerunning the same load
-    gives the same keys.  The numbering is a distributed sort (no single-task
-    window), and ``taken`` contributes only its maximum.
+    Like an auto-increment column, but rerunning the same load gives the same
+    keys.  Ranges of keys are reserved per cell of the natural key's hash, so
+    there is no global sort, and ``taken`` contributes only its maximum.
     """
     base = taken.select(F.coalesce(F.max(key), F.lit(0))).scalar()
-    numbered = with_position(new, [F.col(c).asc() for c in natural], "_pos")
-    return numbered.withColumn(key, (base + F.col("_pos")).cast("bigint")).drop("_pos")
+    return with_number(new, natural, "_number").withColumn(key, (base + F.col("_number")).cast("bigint")).drop("_number")
 
 
 def merge_devices(target: DataFrame, source: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -196,7 +196,7 @@ MERGE_DEVICES_SQL = (
     f"case when seen then date '2025-12-20' else last_maintenance_date end as "
     f"last_maintenance_date, installation_date, firmware_version from t union all "
     f"select (select max(device_key) from known_devices) + row_number() over "
-    f"(order by device_id, device_type), device_id, device_type, 'ACTIVE', true, null::date, "
+    f"(order by substr(md5(concat_ws(chr(31), device_id, device_type)), 1, 4), device_id, device_type), device_id, device_type, 'ACTIVE', true, null::date, "
     f"null::date, null::varchar from n")
 
 MERGE_VEHICLES_SQL = (
@@ -208,7 +208,7 @@ MERGE_VEHICLES_SQL = (
     f"as is_active from known_vehicles k left join s on k.vehicle_id = s.vehicle_id), "
     f"n as (select s.* from s anti join known_vehicles k on s.vehicle_id = k.vehicle_id) "
     f"select * from m union all select (select max(vehicle_key) from known_vehicles) + "
-    f"row_number() over (order by vehicle_id), vehicle_id, make, model, year, fuel_type, "
+    f"row_number() over (order by substr(md5(vehicle_id), 1, 4), vehicle_id), vehicle_id, make, model, year, fuel_type, "
     f"vehicle_type, true from n")
 
 FACT_VEHICLE_EVENTS_SQL = (
