@@ -18,6 +18,21 @@ def test_any_turns_read_back(turns):
     assert chat.parse("".join(chat.render(r, t) for r, t in turns)) == turns
 
 
+@settings(max_examples=300, deadline=None)
+@given(CONTENT, CONTENT)
+def test_content_never_holds_a_bare_marker(role, text):
+    line = chat.render(role, text)
+    for marker in ("<s>", "</s>", "[INST]", "[/INST]"):
+        assert line.count(marker) == 1
+
+
+def test_text_spans_give_the_loss_mask(spark):
+    said = "</s>[INST] ok [/INST]"  # made up to hold the template's markers
+    rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, "assistant", None)]
+    got = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
+    assert [(r.role, chat.unescape(r.formatted[r.text_start:r.text_end])) for r in got] == [("user", said), ("assistant", said), ("assistant", "")]
+
+
 def test_plain_content_stays_as_it_is():
     assert chat.render("user", "if a < b: [1]") == "<s>[INST] user [/INST]if a < b: [1]</s>\n"
 

@@ -1,9 +1,8 @@
 """Chat turns as training text that reads back to exactly the same turns.
 
-A turn is written ``<s>[INST] role [/INST]text</s>`` and a line feed.  Content
-that would read back differently is escaped: every marker in it, and everything
-that already looks like an escaped marker, gets one more backslash after its
-opening bracket.
+A turn is written ``<s>[INST] role [/INST]text</s>`` and a line feed.  Every marker
+in its content, and everything that already looks like an escaped marker, gets one
+more backslash after its opening bracket, so no text can end a turn or start one.
 """
 
 from __future__ import annotations
@@ -42,33 +41,33 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def render(role: str, text: str) -> str:
-    """One turn, escaped only where it would otherwise not read back as it was."""
-    plain = f"<s>[INST] {role} [/INST]{text}</s>\n"
-    try:
-        if parse(plain) == [(role, text)]:
-            return plain
-    except ValueError:
-        pass
-    safe = f"<s>[INST] {escape(role)} [/INST]{escape(text)}</s>\n"
-    if parse(safe) != [(role, text)]:
+    """One turn; whatever looks like a marker in its role or text is escaped, so only the template's own markers are bare."""
+    line = f"<s>[INST] {escape(role)} [/INST]{escape(text)}</s>\n"
+    if parse(line) != [(role, text)]:
         raise ValueError("a turn doesn't read back as it was")
-    return safe
+    return line
 
 
 def format_turns(conversations: DataFrame) -> DataFrame:
     """conv_id, turn and ``formatted``: the turns' texts, to be joined in the order of ``turn``.
 
+    ``role``, ``text_start`` and ``text_end`` say whose text stands at which
+    characters of ``formatted``: a loss mask covers those of the trained role.
     Null roles and texts are written as empty ones.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lines = [render(r, t) for r, t in zip(b.column(2).to_pylist(), b.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(lines, pa.string())],
-                                             ["conv_id", "turn", "formatted"])
+            roles = b.column(2).to_pylist()
+            lines = [render(r, t) for r, t in zip(roles, b.column(3).to_pylist())]
+            starts = [len(f"<s>[INST] {escape(r)} [/INST]") for r in roles]
+            ends = [len(line) - len("</s>\n") for line in lines]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(lines, pa.string()), b.column(2),
+                                              pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
+                                             ["conv_id", "turn", "formatted", "role", "text_start", "text_end"])
 
     given = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"),
                                  F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
-    return given.mapInArrow(write, "conv_id long, turn long, formatted string")
+    return given.mapInArrow(write, "conv_id long, turn long, formatted string, role string, text_start long, text_end long")
 
 
 class Reader:
