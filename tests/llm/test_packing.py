@@ -40,6 +40,20 @@ def test_pieces_hold_the_tokenizers_ids(odd_docs, tokenizer):
     assert packing.pack_documents(odd_docs.limit(0), tokenizer).count() == 0
 
 
+def test_words_of_any_characters_get_the_tokenizers_ids(tokenizer):
+    plain, rng = Tokenizer.from_str(tokenizer), random.Random(5)
+
+    def character():
+        """Made up: control characters, capitals, marks that combine, other scripts, and what contractions consist of."""
+        return chr(rng.choice([rng.randrange(1, 0x100), rng.randrange(0x21, 0x7F), rng.randrange(0x100, 0x3000), rng.choice(b"'stSMD 0")]))
+
+    texts = ["".join(character() for _ in range(12)) for _ in range(3000)]
+    encoder = packing.WordEncoder(tokenizer)
+    for at in range(0, 3000, 1000):
+        got = encoder.encode(texts[at:at + 1000], 1)
+        assert [ids.tolist() for ids in got] == [e.ids + [1] for e in plain.encode_batch(texts[at:at + 1000], add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_plans_place_every_piece_and_waste_little(seed):
     rng = random.Random(seed)

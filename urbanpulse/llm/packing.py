@@ -9,7 +9,9 @@ best fit.  The pieces then look up their places by length and number.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,23 +28,100 @@ from urbanpulse.llm.common import numbered, saved, whole_text
 REMEMBERED_WORDS = 800_000
 
 
+#: How the tokenizer cuts a normalised word, for words of Latin letters; it cuts the others itself.
+PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+                   r"|[^a-z0-9\s\xaa\xb2\xb3\xb5\xb9\xba\xbc-\xbe\xdf-\xf6\xf8-\xff]+")
+#: Words the pattern is meant for; the tokenizer cuts all others itself.
+LATIN = re.compile(r"[!-~\xa1-\xff]*").fullmatch
+
+
+class Remembered:
+    """Ids of strings: each string's number, and all ids in one array."""
+
+    def __init__(self):
+        self.place: dict[str, int] = {}
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def new(self, strings: list[str]) -> list[str]:
+        """Those not seen before; their ids must be added next."""
+        found = list(set(strings).difference(self.place))
+        self.place.update(zip(found, range(len(self.place), len(self.place) + len(found))))
+        return found
+
+    def add(self, sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def joined(self, strings: list[str], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``strings`` one after another, and where each group of so many strings ends."""
+        at = np.fromiter(map(self.place.__getitem__, strings), np.int64, len(strings))
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends + sizes, sizes)] if len(at) else self.ids[:0]
+        return ids, np.concatenate([[0], ends])[np.cumsum(counts, dtype=np.int64)]
+
+
 class WordEncoder:
-    """A tokenizer that never joins text across spaces, applied to each distinct word once."""
+    """A tokenizer that never joins text across spaces, applied to each distinct word once.
+
+    Words differ by capitals and punctuation more than the tokenizer sees, so it
+    normalises new words together, and only pieces that are new get encoded.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.words, self.pieces = Remembered(), Remembered()
+
+    def cut(self, words: list[str]) -> tuple[list[str], list[int]]:
+        """The pieces of all words, and how many each has."""
+        normal = self.tokenizer.normalizer.normalize_str("\0".join(words)).split("\0")
+        if len(normal) != len(words):
+            return words, [1] * len(words)
+        pieces, counts = [], []
+        for word, given in zip(normal, words):
+            if word.isalpha():
+                pieces.append(word)
+                counts.append(1)
+            else:
+                own = PIECE.findall(word) if LATIN(word) else [given]
+                pieces += own
+                counts.append(len(own))
+        return pieces, counts
+
+    def piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and all ids.
+
+        Pieces go to the tokenizer by the thousand, as one text; the tokens that end
+        a word tell them apart.  If they don't, each piece is encoded by itself.
+        """
+        def encoded(texts: list[str]) -> list[np.ndarray]:
+            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        chunks = [pieces[at:at + 1000] for at in range(0, len(pieces), 1000)]
+        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for chunk, own in zip(chunks, encoded([" ".join(chunk) for chunk in chunks])):
+            ends = np.flatnonzero(self.last[own])
+            if len(ends) == len(chunk) and ends[-1] == len(own) - 1:
+                sizes.append(np.diff(ends, prepend=-1))
+                ids.append(own)
+            else:
+                alone = encoded(chunk)
+                sizes.append(np.array([len(i) for i in alone], np.int64))
+                ids += alone
+        return np.concatenate(sizes), np.concatenate(ids)
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """The ids of each text, ``end_id`` last."""
-        if len(self.place) > REMEMBERED_WORDS:
+        if len(self.words.place) > REMEMBERED_WORDS:
             self.forget()
         words: list[str] = []
         counts = []
@@ -50,19 +129,13 @@ class WordEncoder:
             own = text.replace("\n", " ").split(" ")
             words += own
             counts.append(len(own))
-        new = [w for w in set(words) if w not in self.place]
-        known = len(self.place)
-        encoded = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        self.place.update(zip(new, range(known, known + len(new))))
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, encoded), np.int64, len(encoded))])
-        self.ids = np.concatenate([self.ids, np.array([i for ids in encoded for i in ids], np.uint32)])
-        starts = np.cumsum(self.sizes) - self.sizes
-        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        flat = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[at] - ends + sizes, sizes)]
-        cuts = np.concatenate([[0], ends])[np.cumsum([0, *counts])]
-        return [np.append(flat[a:b], np.uint32(end_id)) for a, b in zip(cuts[:-1], cuts[1:])]
+        if new := self.words.new(words):
+            pieces, parts = self.cut(new)
+            self.pieces.add(*self.piece_ids(self.pieces.new(pieces)))
+            ids, ends = self.pieces.joined(pieces, parts)
+            self.words.add(np.diff(ends, prepend=0), ids)
+        flat, ends = self.words.joined(words, counts)
+        return [np.append(flat[a:b], np.uint32(end_id)) for a, b in zip([0, *ends[:-1]], ends)]
 
 
 @lru_cache(1)
