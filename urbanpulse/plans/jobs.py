@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, live, state, trends
+from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, live, routing, state, trends
 from urbanpulse.schemas import FEED_ORDER, FACT_FEEDS, TOPICS
 from urbanpulse.session import prepare_session
 from urbanpulse.sources.tables import landed_feed, read_table
@@ -467,6 +467,13 @@ def fleet_metrics(spark, folder):
     return trends.fleet_metrics(_clean(spark, folder, "vehicle"), _clean(spark, folder, "gps"))
 
 
+def route_optimisation(spark, folder, as_of: dt.datetime = BATCH_AS_OF):
+    """The fastest route of each requested trip under the traffic that cameras and vehicles report."""
+    segments = routing.segment_times(read_table(spark, folder, "road_segments"), _clean(spark, folder, "traffic"),
+                                     _clean(spark, folder, "gps"), as_of)
+    return routing.fastest_routes(read_table(spark, folder, "route_requests"), segments)
+
+
 def emergency_trends(spark, folder):
     """Incidents per week and category against the week before."""
     return trends.emergency_trends(_clean(spark, folder, "emergency"))
