@@ -185,6 +185,20 @@ def test_compacted_state_reads_the_same(spark, data_root, tmp_path):
     assert sorted(map(tuple, ingest.read_state(spark, st).collect())) == want
 
 
+def test_readers_open_few_folders_however_many_batches_there_are(spark, tmp_path):
+    from urbanpulse.streaming.sinks import log_folders, merge_levels
+    schema, path = "key string, n int", str(tmp_path / "log")
+    for batch in range(70):
+        # made-up log: each batch writes one of three keys
+        spark.createDataFrame([(f"k{batch % 3}", batch)], schema).coalesce(1).write.parquet(f"{path}/batch={batch}")
+        merge_levels(spark, path, schema, lambda log: log.groupBy("key").agg(F.max("n").cast("int").alias("n")), batch)
+    names = [f.rpartition("/")[2] for f in log_folders(spark, path)]
+    assert names == ["merged=0-63", *[f"batch={n}" for n in range(64, 70)]]
+    assert [f.rpartition("/")[2] for f in log_folders(spark, path, 20)] == ["merged=0-7", "merged=8-15", *[f"batch={n}" for n in range(16, 21)]]
+    got = spark.read.schema(schema).parquet(*log_folders(spark, path)).groupBy("key").agg(F.max("n")).collect()
+    assert sorted(map(tuple, got)) == [("k0", 69), ("k1", 67), ("k2", 68)]
+
+
 def test_topic_source_and_sink_formats_are_parameters(spark, tmp_path):
     from urbanpulse.sources.topics import publish_events, read_topic, write_topic
     rate = read_topic(spark, "vehicle_data", fmt="rate", rowsPerSecond="5")

@@ -102,7 +102,7 @@ def state_changes(writes: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 def start_expiry(writes: DataFrame, out: str, checkpoint: str, trigger=None, lateness: str = LATENESS):
     """Log the changes of a stream of cache writes; a restart goes on where the checkpoint ends."""
-    return write_batches(state_changes(writes, lateness), out, checkpoint, trigger, output_mode="append")
+    return write_batches(state_changes(writes, lateness), out, checkpoint, trigger, output_mode="append", merge=lambda log: log)
 
 
 def _last_writes(log: DataFrame) -> DataFrame:

@@ -43,9 +43,12 @@ def _changed_keys(batch: DataFrame) -> DataFrame:
 
 
 def write_state(entries: DataFrame, state_dir: str, checkpoint: str, trigger=None):
-    """Write each micro-batch's changed keys to the state table; a failing store stops this query only."""
+    """Write each micro-batch's changed keys to the state table; a failing store stops this query only.
+
+    Written batches are merged to the last entry per key as the stream runs.
+    """
     return write_batches(entries, state_dir, checkpoint, trigger, output_mode="append",
-                         transform=_changed_keys, name=None)
+                         transform=_changed_keys, name=None, merge=_latest_entries)
 
 
 def _latest_entries(log: DataFrame) -> DataFrame:

@@ -108,16 +108,20 @@ def logged(write, what: str):
 
 def write_batches(stream: DataFrame, path: str, checkpoint: str, trigger=None,
                   output_mode: str = "update", transform=None,
-                  name: str | None = None, partitions: int | None = None) -> StreamingQuery:
+                  name: str | None = None, partitions: int | None = None, merge=None) -> StreamingQuery:
     """Stream → one folder per micro-batch, optionally transformed per batch first.
 
     ``partitions`` sets the state-store partitions of a stateful stream at its
-    first start (default: the cluster's cores).
+    first start (default: the cluster's cores).  With ``merge``, a function of the
+    rows of several batches, finished batches are merged as the stream runs
+    (:func:`merge_levels`), so readers open few folders however long it has run.
     """
     base = batch_table_writer(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         base(transform(batch) if transform else batch, batch_id)
+        if merge:
+            merge_levels(batch.sparkSession, path, stream.schema, merge, batch_id)
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(logged(write, name or path))
               .option("checkpointLocation", checkpoint))
@@ -162,14 +166,56 @@ def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
                   if fs.exists(_hadoop(spark, f"{path}/{prefix}={n}/_SUCCESS")[1]))
 
 
-def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest snapshot of a batch log and the batches after it."""
-    log = read_batches(spark, path, schema)
-    bases = finished_folders(spark, path, "base")
-    if not bases:
-        return log.drop("batch")
-    snapshot = spark.read.schema(schema).parquet(f"{path}/base={bases[-1]}")
-    return snapshot.unionByName(log.where(F.col("batch") > bases[-1]).drop("batch"))
+#: So many folders of one level are merged into one of the next.
+LEVEL_WIDTH = 8
+
+
+def log_folders(spark: SparkSession, path: str, last: int | None = None) -> list[str]:
+    """The fewest folders that hold a batch log up to batch ``last``: its newest snapshot, then merged and single batches."""
+    from urbanpulse.sources.warehouse import _hadoop
+    fs, p = _hadoop(spark, path)
+    names = {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+
+    def numbers(prefix: str) -> list[int]:
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+    def done(name: str) -> bool:
+        return name in names and fs.exists(_hadoop(spark, f"{path}/{name}/_SUCCESS")[1])
+
+    batches = [n for n in numbers("batch=") if last is None or n <= last]
+    base = next((n for n in reversed(numbers("base=")) if (last is None or n <= last) and done(f"base={n}")), None)
+    found = [] if base is None else [f"base={base}"]
+    at = 0 if base is None else base + 1
+    while batches and at <= batches[-1]:
+        span, name = 1, f"batch={at}"
+        while at % (span * LEVEL_WIDTH) == 0 and done(f"merged={at}-{at + span * LEVEL_WIDTH - 1}") and at + span * LEVEL_WIDTH - 1 <= batches[-1]:
+            span *= LEVEL_WIDTH
+            name = f"merged={at}-{at + span - 1}"
+        if span > 1 or done(name):
+            found.append(name)
+        at += span
+    return [f"{path}/{name}" for name in found]
+
+
+def merge_levels(spark: SparkSession, path: str, schema, merge, batch: int) -> None:
+    """Merge the last eight batches once there are eight, the last eight such merges into one, and so on.
+
+    Each row is written again once per level, and a replayed batch writes the same
+    folders.  The merged folders stay where they are; readers skip them.
+    """
+    span = LEVEL_WIDTH
+    while (batch + 1) % span == 0:
+        first = batch + 1 - span
+        parts = [f for f in log_folders(spark, path, batch) if "base=" not in f and int(f.rpartition("=")[2].split("-")[0]) >= first]
+        if parts:
+            merge(spark.read.schema(schema).parquet(*parts)).write.mode("overwrite").parquet(f"{path}/merged={first}-{batch}")
+        span *= LEVEL_WIDTH
+
+
+def read_log(spark: SparkSession, path: str, schema, last: int | None = None) -> DataFrame:
+    """The newest snapshot of a batch log and the batches after it, up to batch ``last``."""
+    folders = log_folders(spark, path, last)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def fold_log(spark: SparkSession, path: str, schema, fold) -> int | None:
@@ -178,15 +224,9 @@ def fold_log(spark: SparkSession, path: str, schema, fold) -> int | None:
     A rerun rewrites nothing, and later batches still apply on top.  Older
     folders stay where they are; readers skip them.
     """
-    batches, bases = finished_folders(spark, path, "batch"), finished_folders(spark, path, "base")
-    last = max(batches, default=None)
-    if last is None or last in bases:
-        return last
-    log = read_batches(spark, path, schema).where(F.col("batch") <= last).drop("batch")
-    if bases:
-        later = read_batches(spark, path, schema).where(F.col("batch").between(bases[-1] + 1, last))
-        log = spark.read.schema(schema).parquet(f"{path}/base={bases[-1]}").unionByName(later.drop("batch"))
-    fold(log).write.mode("overwrite").parquet(f"{path}/base={last}")
+    last = max(finished_folders(spark, path, "batch"), default=None)
+    if last is not None and last not in finished_folders(spark, path, "base"):
+        fold(read_log(spark, path, schema, last)).write.mode("overwrite").parquet(f"{path}/base={last}")
     return last
 
 
