@@ -168,31 +168,37 @@ def dim_device(landed: dict) -> DataFrame:
 VEHICLE_COLUMNS = ("vehicle_id", "make", "model", "year", "fuel_type", "vehicle_type", "is_active")
 
 
-def dim_vehicle(vehicle_raw: DataFrame, gps_raw: DataFrame) -> DataFrame:
-    """Vehicle rows keyed by event id, plus GPS devices with a vehicle type keyed by device id.
-
-    The GPS part keeps each device's latest event's vehicle type (greatest
-    event time, NULL times oldest, ties by greatest id) with a grouped
-    ``max_by``, which pre-aggregates before the shuffle on the device.
-    """
-    from_events = vehicle_raw.select(
+def vehicles_of_events(vehicle_raw: DataFrame, *keep: str) -> DataFrame:
+    """One vehicle per vehicle event, keyed by event id, with defaults for missing attributes; ``keep`` names further columns."""
+    return vehicle_raw.select(
         F.col("id").alias("vehicle_id"),
         F.coalesce("make", F.lit("Unknown")).alias("make"),
         F.coalesce("model", F.lit("Unknown")).alias("model"),
-        F.coalesce("year", F.lit(2020)).alias("year"),
+        F.coalesce("year", F.lit(2020)).cast("int").alias("year"),
         F.coalesce("fuel_type", F.lit("Gasoline")).alias("fuel_type"),
-        F.lit("Standard").alias("vehicle_type"))
+        F.lit("Standard").alias("vehicle_type"), F.lit(True).alias("is_active"), *keep)
+
+
+def vehicles_of_gps(gps_raw: DataFrame) -> DataFrame:
+    """GPS devices with a vehicle type, keyed by device id.
+
+    Each keeps its latest event's vehicle type (greatest event time, NULL times
+    oldest, ties by greatest id) with a grouped ``max_by``, which pre-aggregates
+    before the shuffle on the device.
+    """
     order = F.struct(F.col("timestamp").isNotNull(), F.col("timestamp"), F.col("id"))
-    from_gps = (gps_raw.where(F.col("device_id").isNotNull() & F.col("vehicle_type").isNotNull())
-                .groupBy(F.col("device_id").alias("vehicle_id"))
-                .agg(F.max_by("vehicle_type", order).alias("vehicle_type"))
-                .select("vehicle_id", F.lit("Unknown").alias("make"),
-                        F.lit("Unknown").alias("model"), F.lit(2020).alias("year"),
-                        F.lit("Unknown").alias("fuel_type"), "vehicle_type"))
-    both = from_events.unionByName(from_gps)
-    return both.select(surrogate_key("vehicle_id").alias("vehicle_key"), "vehicle_id", "make",
-                       "model", F.col("year").cast("int").alias("year"), "fuel_type",
-                       "vehicle_type", F.lit(True).alias("is_active"))
+    return (gps_raw.where(F.col("device_id").isNotNull() & F.col("vehicle_type").isNotNull())
+            .groupBy(F.col("device_id").alias("vehicle_id"))
+            .agg(F.max_by("vehicle_type", order).alias("vehicle_type"))
+            .select("vehicle_id", F.lit("Unknown").alias("make"), F.lit("Unknown").alias("model"),
+                    F.lit(2020).alias("year"), F.lit("Unknown").alias("fuel_type"), "vehicle_type",
+                    F.lit(True).alias("is_active")))
+
+
+def dim_vehicle(vehicle_raw: DataFrame, gps_raw: DataFrame) -> DataFrame:
+    """Vehicle rows keyed by event id, plus GPS devices with a vehicle type keyed by device id."""
+    both = vehicles_of_events(vehicle_raw).unionByName(vehicles_of_gps(gps_raw))
+    return both.select(surrogate_key("vehicle_id").alias("vehicle_key"), *VEHICLE_COLUMNS)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys) -> DataFrame:
@@ -242,27 +248,40 @@ def merge_devices(target: DataFrame, source: DataFrame, as_of: dt.datetime) -> D
     return merged_existing.unionByName(new, allowMissingColumns=True).select(*target.columns)
 
 
+MERGED_ATTRIBUTES = ("make", "model", "year", "fuel_type", "vehicle_type")
+
+
+def _with_source(target: DataFrame, source: DataFrame, how: str) -> DataFrame:
+    return target.join(source.select("vehicle_id", *[F.col(a).alias(f"_s_{a}") for a in MERGED_ATTRIBUTES],
+                                     F.lit(True).alias("_hit")), "vehicle_id", how)
+
+
+def changes_vehicles(target: DataFrame, source: DataFrame) -> bool:
+    """Whether ``source`` would change any vehicle that ``target`` holds."""
+    other = ~F.col("is_active")
+    for a in MERGED_ATTRIBUTES:
+        other = other | ~F.coalesce(f"_s_{a}", a).eqNullSafe(F.col(a))
+    return not _with_source(target, source, "inner").where(other).isEmpty()
+
+
+def updated_vehicles(target: DataFrame, source: DataFrame) -> DataFrame:
+    """``target`` with each attribute from ``source`` where that has one; vehicles in ``source`` become active."""
+    values = {a: F.coalesce(f"_s_{a}", a) for a in MERGED_ATTRIBUTES}
+    values["is_active"] = F.when(F.col("_hit").isNotNull(), F.lit(True)).otherwise(F.col("is_active"))
+    return _with_source(target, source, "left").withColumns(values).select(*target.columns)
+
+
 def merge_vehicles(target: DataFrame, source: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Type-1 upsert on vehicle_id: each attribute is the source's when non-null.
 
     Defaults are filled before the merge, so a source 'Unknown' overwrites a
     known value.  Matched rows keep their key and creation time.
     """
-    attrs = ["make", "model", "year", "fuel_type", "vehicle_type"]
-    src = source.select("vehicle_id", *[F.col(a).alias(f"_s_{a}") for a in attrs],
-                        F.lit(True).alias("_hit"))
-    matched = target.join(src, "vehicle_id", "left")
-    merged_existing = matched.select(
-        "vehicle_key", "vehicle_id",
-        *[F.coalesce(f"_s_{a}", a).alias(a) for a in attrs],
-        F.when(F.col("_hit").isNotNull(), F.lit(True)).otherwise(F.col("is_active"))
-        .alias("is_active"),
-        *[c for c in target.columns if c not in ("vehicle_key", "vehicle_id", "is_active", *attrs)])
     new = (source.join(target.select("vehicle_id"), "vehicle_id", "left_anti")
-           .select("vehicle_id", *attrs, F.lit(True).alias("is_active"),
+           .select("vehicle_id", *MERGED_ATTRIBUTES, F.lit(True).alias("is_active"),
                    F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
     new = append_keys(new, "vehicle_key", ["vehicle_id"], target)
-    return merged_existing.unionByName(new, allowMissingColumns=True).select(*target.columns)
+    return updated_vehicles(target, source).unionByName(new, allowMissingColumns=True).select(*target.columns)
 
 
 HISTORY_ATTRIBUTES = ("make", "model", "year", "fuel_type")

@@ -23,7 +23,10 @@ def _place(ts: str):
 
 
 def fact_vehicle_events(vehicle_raw: DataFrame) -> DataFrame:
+    """One fact per vehicle event; a ``vehicle_key`` that the rows already carry is kept."""
+    key = ["vehicle_key"] if "vehicle_key" in vehicle_raw.columns else []
     return vehicle_raw.select(
+        *key,
         F.col("id").alias("event_id"), F.col("timestamp").alias("event_timestamp"),
         *_place("timestamp"), F.col("id").alias("vehicle_id"), "speed", "direction",
         rules.is_speeding("speed").alias("is_speeding"))
@@ -128,7 +131,7 @@ def with_surrogate_keys(facts: DataFrame, feed: str, dims: dict) -> DataFrame:
     out = with_time_key(facts, dims["dim_time"])
     out = with_location_key(out, dims["dim_location"])
     out = with_device_key(out, dims["dim_device"], FEEDS[feed].device_type)
-    if feed == "vehicle":
+    if feed == "vehicle" and "vehicle_key" not in out.columns:
         out = with_vehicle_key(out, dims["dim_vehicle"])
     if feed == "weather":
         out = with_weather_key(out, dims["dim_weather_condition"])

@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 from urbanpulse.schemas import STAR_DDL, star_schema
 
 
+#: Tables stored in two: the rows that meet the condition are few and change, so upserts rewrite them without the others.
+CHANGING_ROWS = {"dim_vehicle": "vehicle_type != 'Standard'"}
+
+
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -47,6 +51,12 @@ class Warehouse:
         v = self.versions(table)
         return f"{self.table_dir(table)}/{v[-1]}" if v else None
 
+    @staticmethod
+    def parts(table: str) -> dict[str, str]:
+        """The stored tables that make up ``table``, with the condition on the rows of each."""
+        changing = CHANGING_ROWS.get(table)
+        return {table: f"not coalesce({changing}, false)", f"{table}_changing": f"coalesce({changing}, false)"} if changing else {table: "true"}
+
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
@@ -58,6 +68,14 @@ class Warehouse:
 
     # -- reads and writes
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        first, *others = self.parts(table)
+        df = self.read_part(first, schema)
+        for part in others:
+            if self.exists(part):
+                df = df.unionByName(self.read_part(part, schema))
+        return df
+
+    def read_part(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         path = self.current(table)
         if path is None:
             if schema is None:
@@ -78,18 +96,25 @@ class Warehouse:
         """
         return df.hint("rebalance", *partition_by) if partition_by else df
 
-    def replace(self, table: str, df: DataFrame, partition_by=None) -> str:
+    def replace(self, table: str, df: DataFrame, partition_by=None) -> None:
+        for part, condition in self.parts(table).items():
+            self.replace_part(part, df.where(condition) if condition != "true" else df, partition_by)
+
+    def replace_part(self, table: str, df: DataFrame, partition_by=None) -> None:
         path = self._next(table)
         writer = self._balanced(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return path
 
     def append(self, table: str, df: DataFrame, partition_by=None) -> None:
+        for part, condition in self.parts(table).items():
+            self._append(part, df.where(condition) if condition != "true" else df, partition_by)
+
+    def _append(self, table: str, df: DataFrame, partition_by) -> None:
         path = self.current(table)
         if path is None:
-            self.replace(table, df, partition_by)
+            self.replace_part(table, df, partition_by)
             return
         writer = self._balanced(df, partition_by).write.mode("append")
         if partition_by:
