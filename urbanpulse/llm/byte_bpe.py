@@ -25,7 +25,6 @@ from urbanpulse.llm.common import whole_text
 BUCKETS = 1 << 16
 #: A word never runs on past a space that a non-space follows.
 WORD_START = re.compile(r"(?= [^ \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])")
-STATE = "struct<parts: array<binary>, ranks: array<int>>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,48 +33,59 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def rank_literals(ranks: dict[bytes, int]) -> tuple[Column, Column, Column]:
-    """Tokens by bucket, their ranks by bucket, and tokens by rank."""
+def rank_literal(ranks: dict[bytes, int]) -> Column:
+    """A struct of tokens by bucket, their ranks by bucket, and tokens by rank."""
     tokens, numbers = [[] for _ in range(BUCKETS)], [[] for _ in range(BUCKETS)]
     by_rank = [""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
-        tokens[zlib.crc32(token) % BUCKETS].append(by_rank.__setitem__(rank, base64.b64encode(token).decode()) or by_rank[rank])
+        by_rank[rank] = base64.b64encode(token).decode()
+        tokens[zlib.crc32(token) % BUCKETS].append(by_rank[rank])
         numbers[zlib.crc32(token) % BUCKETS].append(rank)
-    return (F.from_json(F.lit(json.dumps(tokens)), "array<array<binary>>"), F.from_json(F.lit(json.dumps(numbers)), "array<array<int>>"),
-            F.from_json(F.lit(json.dumps(by_rank)), "array<binary>"))
+    return F.struct(F.from_json(F.lit(json.dumps(tokens)), "array<array<binary>>").alias("tokens"),
+                    F.from_json(F.lit(json.dumps(numbers)), "array<array<int>>").alias("numbers"),
+                    F.from_json(F.lit(json.dumps(by_rank)), "array<binary>").alias("token_at"))
 
 
 def _rank(of: str) -> str:
-    bucket = f"int(crc32({of}) & {BUCKETS - 1})"
-    return f"get(get(rank_of, {bucket}), int(array_position(get(token_in, {bucket}), {of})) - 1)"
+    return (f"aggregate(array({of}), cast(null as int), (_, token) -> aggregate(array(int(crc32(token) & {BUCKETS - 1})), cast(null as int), "
+            "(_, bucket) -> get(get(known.numbers, bucket), int(array_position(get(known.tokens, bucket), token)) - 1)))")
 
 
-#: SQL for the token ids of the binary ``word``.  Nested aggregates over one-element arrays name a value once.
+def _piece(start: str, end: str) -> str:
+    """The word's bytes from one cut to another."""
+    return f"substring(word, get(s.cuts, {start}), get(s.cuts, {end}) - get(s.cuts, {start}))"
+
+
+#: SQL for the token ids of the binary ``word``.  ``cuts`` are the places where its parts start, and its end; ``ranks``
+#: are those of neighbouring parts joined.  Aggregates over one-element arrays name a value once.
 ENCODE = f"""
-if({_rank("word")} is not null, array({_rank("word")}),
+aggregate(array({_rank("word")}), cast(null as array<int>), (_, whole) -> if(whole is not null, array(whole),
  aggregate(sequence(2, length(word)),
-  aggregate(array(transform(sequence(1, length(word)), i -> substring(word, i, 1))), cast(null as {STATE}),
-   (_, p) -> named_struct('parts', p, 'ranks', transform(sequence(0, size(p) - 2), i -> {_rank("concat(get(p, i), get(p, i + 1))")}))),
-  (s, _) -> if(array_min(s.ranks) is null, s,
-   aggregate(array(int(array_position(s.ranks, array_min(s.ranks)))), cast(null as {STATE}), (_, at) ->
-    aggregate(array(concat(get(s.parts, at - 1), get(s.parts, at))), cast(null as {STATE}), (_, joined) -> named_struct(
-     'parts', concat(slice(s.parts, 1, at - 1), array(joined), slice(s.parts, at + 2, size(s.parts))),
-     'ranks', concat(slice(s.ranks, 1, greatest(at - 2, 0)),
-       if(at > 1, array({_rank("concat(get(s.parts, at - 2), joined)")}), cast(array() as array<int>)),
-       if(at < size(s.ranks), array({_rank("concat(joined, get(s.parts, at + 1))")}), cast(array() as array<int>)),
-       slice(s.ranks, at + 2, size(s.parts))))))),
-  s -> transform(s.parts, part -> {_rank("part")})))"""
+  named_struct('cuts', sequence(1, length(word) + 1), 'ranks', transform(sequence(1, length(word) - 1), i -> {_rank("substring(word, i, 2)")})),
+  (s, _) -> aggregate(array(array_min(s.ranks)), s, (s, least) -> if(least is null, s,
+   aggregate(array(int(array_position(s.ranks, least))), s, (s, at) -> named_struct(
+    'cuts', concat(slice(s.cuts, 1, at), slice(s.cuts, at + 2, size(s.cuts))),
+    'ranks', concat(slice(s.ranks, 1, greatest(at - 2, 0)),
+      if(at > 1, array({_rank(_piece("at - 2", "at + 1"))}), cast(array() as array<int>)),
+      if(at < size(s.ranks), array({_rank(_piece("at - 1", "at + 2"))}), cast(array() as array<int>)),
+      slice(s.ranks, at + 2, size(s.ranks))))))),
+  s -> transform(sequence(0, size(s.cuts) - 2), i -> {_rank(_piece("i", "i + 1"))}))))"""
 #: SQL for the bytes of the token ids ``ids``.
-DECODE = "aggregate(ids, binary(''), (whole, id) -> concat(whole, get(token_at, id)))"
+DECODE = "aggregate(ids, binary(''), (whole, id) -> concat(whole, get(known.token_at, id)))"
 
 
 def encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``words`` (array<binary>) with ``ids``, each word's token ids, and ``decoded``, the bytes these stand for."""
-    token_in, rank_of, token_at = rank_literals(ranks)
-    return (words.withColumns({"token_in": token_in, "rank_of": rank_of, "token_at": token_at})
-            .withColumn("ids", F.expr(f"transform(words, word -> {ENCODE})"))
-            .withColumn("decoded", F.expr(f"transform(ids, ids -> {DECODE})"))
-            .drop("token_in", "rank_of", "token_at"))
+    """``words`` (array<binary>) with ``ids``, each word's token ids, and ``decoded``, the bytes these stand for.
+
+    The rank literal is large, so each expression holds it once and names it ``known``.
+    """
+    def knowing(kind: str, values: str) -> Column:
+        return F.expr(f"aggregate(array(known), cast(null as {kind}), (_, known) -> {values})")
+
+    return (words.withColumn("known", rank_literal(ranks))
+            .withColumn("ids", knowing("array<array<int>>", f"transform(words, word -> {ENCODE})"))
+            .withColumn("decoded", knowing("array<binary>", f"transform(ids, ids -> {DECODE})"))
+            .drop("known"))
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_column: str = "doc_id",
