@@ -329,6 +329,16 @@ INCIDENT_TRAFFIC_IMPACT_SQL = (
     f"count(speed) filter (c.t >= i.t), avg(speed) filter (c.t >= i.t) from i left join c on c.district = i.district "
     f"and c.t >= i.t - interval 60 minutes and c.t < i.t + interval 60 minutes group by all")
 
+NEAREST_RESPONDERS_SQL = (
+    f"with i as (select incident_id, \"timestamp\" as t, {_LAT} as lat, {_LNG} as lng from ({_FIRST_REPORTS}) where isfinite({_LAT}) and isfinite({_LNG})), "
+    f"g as (select id, device_id, \"timestamp\" as seen_at, {_LAT} as lat, {_LNG} as lng from ({clean('gps_readings')}) "
+    f"where device_id is not null and lower(vehicle_type) = 'emergency' and isfinite({_LAT}) and isfinite({_LNG})), "
+    f"l as (select incident_id, device_id, seen_at, round(2 * 6371 * asin(sqrt(least(1, pow(sin(radians(g.lat - i.lat) / 2), 2) + cos(radians(i.lat)) "
+    f"* cos(radians(g.lat)) * pow(sin(radians(g.lng - i.lng) / 2), 2)))), 3) as km from i join g on seen_at between t - interval 60 minutes and t "
+    f"qualify row_number() over (partition by incident_id, device_id order by seen_at desc, id desc) = 1), "
+    f"r as (select *, row_number() over (partition by incident_id order by km, device_id) as position from l qualify position <= 3) "
+    f"select i.incident_id, coalesce(position, 1), t, device_id, seen_at, km from i left join r on r.incident_id = i.incident_id")
+
 FLEET_METRICS_SQL = (
     f"with r as (select id, device_id, \"timestamp\" as t, speed, {_LAT} as lat, {_LNG} as lng, 0 as source "
     f"from ({clean('vehicle_readings')}) union all select id, device_id, \"timestamp\", speed, {_LAT}, {_LNG}, 1 "

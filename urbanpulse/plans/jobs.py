@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, live, routing, state, trends
+from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, live, responders, routing, state, trends
 from urbanpulse.schemas import FEED_ORDER, FACT_FEEDS, TOPICS
 from urbanpulse.session import prepare_session
 from urbanpulse.sources.tables import landed_feed, read_table
@@ -484,6 +484,11 @@ def incident_traffic_impact(spark, folder, window_minutes: int = 60):
     return trends.incident_traffic_impact(_clean(spark, folder, "emergency"), _clean(spark, folder, "traffic"), window_minutes)
 
 
+def nearest_responders(spark, folder, k: int = 3, window_minutes: int = 60):
+    """The emergency vehicles nearest to each incident when it was first reported."""
+    return responders.nearest_responders(_clean(spark, folder, "emergency"), _clean(spark, folder, "gps"), k, window_minutes)
+
+
 # ---------------------------------------------------------------- advertised analyses
 
 FORECAST_FROM = dt.datetime(2025, 12, 20)
