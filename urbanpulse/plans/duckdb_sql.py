@@ -339,6 +339,24 @@ NEAREST_RESPONDERS_SQL = (
     f"r as (select *, row_number() over (partition by incident_id order by km, device_id) as position from l qualify position <= 3) "
     f"select i.incident_id, coalesce(position, 1), t, device_id, seen_at, km from i left join r on r.incident_id = i.incident_id")
 
+_DISTRICT_HERE = f"case when {_LAT} is not null then {_district(_LAT)} end"
+
+TRAFFIC_SPEED_FEATURES_SQL = (
+    f"with c as (select id, camera_id, \"timestamp\" as t, speed, {_DISTRICT_HERE} as district from ({clean('camera_readings')}) "
+    f"where camera_id is not null and \"timestamp\" is not null and isfinite(speed)), "
+    f"w as (select id, \"timestamp\" as t, nullif(temperature, -999) as temperature, nullif(wind_speed, -999) as wind_speed, "
+    f"nullif(precipitation, -999) as precipitation, {_DISTRICT_HERE} as district from ({clean('weather_readings')}) where \"timestamp\" is not null), "
+    f"i as (select \"timestamp\" as t, {_DISTRICT_HERE} as district from ({_FIRST_REPORTS})), "
+    f"p as (select c.id, q.speed from c join c q on q.camera_id = c.camera_id and q.t < c.t "
+    f"qualify row_number() over (partition by c.id order by q.t desc, q.id) = 1), "
+    f"m as (select c.id, avg(q.speed) as speed from c join c q on q.camera_id = c.camera_id and q.t < c.t and q.t >= c.t - interval 24 hours group by c.id), "
+    f"v as (select c.id, w.* exclude (id) from c join w on w.district = c.district and w.t < c.t "
+    f"qualify row_number() over (partition by c.id order by w.t desc, w.id) = 1), "
+    f"n as (select c.id, count(i.t) as incidents from c left join i on i.district = c.district and i.t < c.t and i.t >= c.t - interval 1 hour "
+    f"where c.district is not null group by c.id) "
+    f"select c.id, c.camera_id, c.t, c.speed, hour(c.t), dayofweek(c.t), p.speed, m.speed, v.temperature, v.wind_speed, v.precipitation, n.incidents "
+    f"from c left join p on p.id = c.id left join m on m.id = c.id left join v on v.id = c.id left join n on n.id = c.id")
+
 FLEET_METRICS_SQL = (
     f"with r as (select id, device_id, \"timestamp\" as t, speed, {_LAT} as lat, {_LNG} as lng, 0 as source "
     f"from ({clean('vehicle_readings')}) union all select id, device_id, \"timestamp\", speed, {_LAT}, {_LNG}, 1 "

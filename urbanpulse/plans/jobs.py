@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, live, responders, routing, state, trends
+from urbanpulse.operators import analytics, audit, clean, decode, dimensions, facts, features, live, responders, routing, state, trends
 from urbanpulse.schemas import FEED_ORDER, FACT_FEEDS, TOPICS
 from urbanpulse.session import prepare_session
 from urbanpulse.sources.tables import landed_feed, read_table
@@ -489,6 +489,11 @@ def nearest_responders(spark, folder, k: int = 3, window_minutes: int = 60):
     return responders.nearest_responders(_clean(spark, folder, "emergency"), _clean(spark, folder, "gps"), k, window_minutes)
 
 
+def traffic_speed_features(spark, folder):
+    """Each camera reading with the traffic, weather and incidents before it, to train speed models on."""
+    return features.traffic_speed_features(*(_clean(spark, folder, feed) for feed in ("traffic", "weather", "emergency")))
+
+
 # ---------------------------------------------------------------- advertised analyses
 
 FORECAST_FROM = dt.datetime(2025, 12, 20)
