@@ -36,6 +36,9 @@ STEP_WORDS = 20_000
 BLOCK_WORDS = 300_000
 #: Sums that describe a word's neighbours.
 TRAITS = 8
+#: What a block's rows hold besides its number: the first three its texts, the others one word of its list.
+BLOCK_FIELDS = [pa.field("doc_ids", pa.list_(pa.int64())), pa.field("ends", pa.binary()), pa.field("slots", pa.binary()), pa.field("word", pa.string()),
+                *(pa.field(name, pa.int64()) for name in ("slot", "n", *(f"t{k}" for k in range(TRAITS))))]
 
 
 class BidirectionalNetwork:
@@ -120,8 +123,8 @@ class BidirectionalNetwork:
             p -= (rate * m1 / (1 - 0.9**self.step) / (np.sqrt(m2 / (1 - 0.99**self.step)) + 1e-8)).astype(np.float32)
 
 
-def _block(ids: list[pa.Array], texts: list[np.ndarray], places: dict[str, int]) -> pa.RecordBatch:
-    """One row: the texts' words as places in the block's word list, and the list with each word's count and neighbour sums."""
+def _block(number: int, ids: list[pa.Array], texts: list[np.ndarray], places: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    """A row with the texts' words as places in the block's word list, then a row per word of the list: its place, count and neighbour sums."""
     words, slots = list(places), np.concatenate(texts)
     ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
     marks = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words), np.int64, len(words))
@@ -132,27 +135,29 @@ def _block(ids: list[pa.Array], texts: list[np.ndarray], places: dict[str, int])
     for k in range(TRAITS):
         before, after = (marks >> k & 1) * 2.0 - 1, (marks >> (k + TRAITS) & 1) * 2.0 - 1
         traits.append(np.bincount(right, before[left], len(words)) + np.bincount(left, after[right], len(words)))
-    listed = pa.StructArray.from_arrays(
-        [pa.array(words, pa.string()), pa.array(np.bincount(slots, minlength=len(words)), pa.int64()), *(pa.array(t.astype(np.int64)) for t in traits)],
-        ["word", "n", *(f"t{k}" for k in range(TRAITS))])
     one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    return pa.RecordBatch.from_arrays([one(pa.concat_arrays(ids)), pa.array([ends.tobytes()]), pa.array([slots.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32).tobytes()]), one(listed)],
-                                      ["doc_ids", "ends", "slots", "words"])
+    packed = slots.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32).tobytes()
+    texts_row = {"doc_ids": one(pa.concat_arrays(ids)), "ends": pa.array([ends.tobytes()]), "slots": pa.array([packed])}
+    word_rows = {"word": pa.array(words, pa.string()), "slot": pa.array(np.arange(len(words)), pa.int64()),
+                 "n": pa.array(np.bincount(slots, minlength=len(words)), pa.int64()),
+                 **{f"t{k}": pa.array(t.astype(np.int64)) for k, t in enumerate(traits)}}
+    for rows, size in ((texts_row, 1), (word_rows, len(words))):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(size, number)), *(rows[f.name] if f.name in rows else pa.nulls(size, f.type) for f in BLOCK_FIELDS)],
+            ["block", *(f.name for f in BLOCK_FIELDS)])
 
 
 def word_slots(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Documents in blocks, their words looked up in the block's word list; written once for all passes over them."""
+    """Documents in blocks, their words looked up in the block's word list; written once for all passes over them.
+
+    A null text has no words; repeated rows count and are scored each time.
+    """
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def fresh() -> defaultdict:
             places = defaultdict()
             places.default_factory = places.__len__
             return places
 
-        def numbered(block: pa.RecordBatch) -> pa.RecordBatch:
-            nonlocal number
-            number += 1
-            return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *block.columns], ["block", *block.schema.names])
-
         number, ids, texts, places, n = TaskContext.get().partitionId() << 32, [], [], fresh(), 0
         for b in batches:
             start = 0
@@ -164,14 +169,14 @@ def word_slots(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                     ids.append(b.column(0).slice(start, at - start))
                     start = at
                 if n >= BLOCK_WORDS:
-                    yield numbered(_block(ids, texts, places))
-                    ids, texts, places, n = [], [], fresh(), 0
+                    yield from _block(number, ids, texts, places)
+                    number, ids, texts, places, n = number + 1, [], [], fresh(), 0
         if texts:
-            yield numbered(_block(ids, texts, places))
+            yield from _block(number, ids, texts, places)
 
-    traits = ", ".join(f"t{k}: long" for k in range(TRAITS))
+    numbers = ", ".join(f"{name} long" for name in ("slot", "n", *(f"t{k}" for k in range(TRAITS))))
     return saved(docs.select(F.col(id_column).cast("long"), whole_text(text_column)).mapInArrow(
-        look_up, f"block long, doc_ids array<long>, ends binary, slots binary, words array<struct<word: string, n: long, {traits}>>"), "word-slots")
+        look_up, f"block long, doc_ids array<long>, ends binary, slots binary, word string, {numbers}"), "word-slots")
 
 
 @dataclass
@@ -186,7 +191,7 @@ class Vocabulary:
 def fit_vocabulary(words: DataFrame) -> Vocabulary:
     """Count every word of :func:`word_slots` and sort the words into classes."""
     spark, traits = words.sparkSession, [f"t{k}" for k in range(TRAITS)]
-    listed = words.select(F.inline("words"))
+    listed = words.where("word is not null").select("word", "n", *traits)
     total, *usual = (x or 0 for x in listed.agg(*(F.sum(c) for c in ("n", *traits))).first())
     # The traits by which a word's neighbours lean to the other side than most.
     lean = sum((F.when(F.sum(t) / F.sum("n") > u / max(1, total), 1 << k).otherwise(0) for k, (t, u) in enumerate(zip(traits, usual))), F.lit(0))
@@ -209,12 +214,12 @@ def fit_vocabulary(words: DataFrame) -> Vocabulary:
 def _classified(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The blocks with the class and log-share of each word of their lists."""
     unseen = vocabulary.unseen
-    listed = words.select("block", F.posexplode("words.word").alias("slot", "word")).join(vocabulary.words, "word", "left")
+    listed = words.where("word is not null").select("block", F.col("slot").cast("int").alias("slot"), "word").join(vocabulary.words, "word", "left")
     # Three plain lists, filled row by row alike, take a third of the room of a list of structs.
     looked = listed.groupBy("block").agg(
         F.collect_list("slot").alias("listed"), F.collect_list(F.coalesce("class", F.lit(unseen[0]))).alias("classes"),
         F.collect_list(F.coalesce("share", F.lit(unseen[1]).cast("float"))).alias("shares"))
-    return saved(words.select("block", "doc_ids", "ends", "slots").join(looked, "block", "left"), "word-classes")
+    return saved(words.where("doc_ids is not null").select("block", "doc_ids", "ends", "slots").join(looked, "block", "left"), "word-classes")
 
 
 def _texts_on_end(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
