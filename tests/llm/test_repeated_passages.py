@@ -45,6 +45,17 @@ def test_removed_bytes_equal_a_direct_search(spark):
     assert {i: (got[i], want[i]) for i in want if got.get(i) != want[i]} == {}
 
 
+def test_passages_that_repeat_themselves_once(spark):
+    """Made-up lines and rows of characters, each in one text only, or alone in one partition after the other."""
+    rng = random.Random(8)
+    unit = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    docs = [(i, f"{unit(40)}{unit(n) * times}{unit(20)}") for i, (n, times) in enumerate([(1, 120), (2, 70), (33, 5), (68, 3), (99, 3)])]
+    docs += [(10, "-" * 199), (11, "=" * 101)] + [(20 + i, "+" + "only " * 20) for i in range(12)]
+    df = spark.createDataFrame(docs[::-1], "doc_id long, text string").repartition(12, "doc_id")
+    got = {r.doc.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in suffix_dedup.without_repeats(df).collect()}
+    assert got == by_search(docs)
+
+
 def test_odd_rows(spark, odd_docs):
     rows = suffix_dedup.without_repeats(odd_docs).collect()
     assert len(rows) == odd_docs.count()
