@@ -103,6 +103,8 @@ def test_clean_keeps_first_landing_and_nulls_nan(spark):
     assert sorted(out) == ["a", "b"]
     assert out["a"]["speed"] == 30.0 and out["a"]["landed_at"] == t0
     assert out["b"]["speed"] is None and out["b"]["timestamp"] is None and out["b"]["year"] == 0
+    whole = clean.clean_feed(spark.createDataFrame(rows, schema), "vehicle", whole=True).collect()
+    assert {r["id"]: r for r in whole} == out and len(whole) == 2
 
 
 def test_no_python_udfs_or_cartesian_products_in_batch_plans(spark, data_root):
