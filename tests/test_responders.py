@@ -4,7 +4,9 @@ import datetime as dt
 import math
 import random
 
-from urbanpulse.operators.responders import nearest_responders
+from pyspark.sql import functions as F
+
+from urbanpulse.operators.responders import nearest_responders, stays_by_cell, vehicles_around, with_levels
 
 
 def km(a, b):
@@ -37,3 +39,15 @@ def test_nearest_at_every_distance(spark):
     rounded = lambda rows: {(*r[:5], r[5] is not None and round(r[5], 2)) for r in rows}
     assert len(got) == len(want)
     assert rounded(map(tuple, got)) == rounded(want)
+
+
+def test_an_incident_meets_few_of_a_crowded_towns_vehicles(spark):
+    place = F.struct(F.expr("40 + id % 50 / 1000").alias("lat"), F.expr("-74 + id div 50 / 1000").alias("lng"))
+    xyz = {"x": F.expr("cos(radians(place.lat)) * cos(radians(place.lng))"), "y": F.expr("cos(radians(place.lat)) * sin(radians(place.lng))"),
+           "z": F.expr("sin(radians(place.lat))")}
+    towns = spark.range(2500).withColumn("place", place).withColumn("place", F.struct("place.lat", "place.lng", *(v.alias(n) for n, v in xyz.items())))
+    stays = stays_by_cell(towns.selectExpr("string(id) device_id", "timestamp_ntz '2025-12-01' seen_at", "place", "0L at", "9L until", "0L slot"))
+    calls = towns.where("id % 50 = 7").selectExpr("string(id) incident_id", "place", "5L moment", "0L slot")
+    met = vehicles_around(with_levels(calls, stays, 3), stays, F.col("levels")[0]).groupBy("incident_id").count().collect()
+    assert len(met) == 50
+    assert 3 <= min(r["count"] for r in met) <= max(r["count"] for r in met) < 2500 / 4
