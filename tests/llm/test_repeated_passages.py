@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import numpy as np
+
 from urbanpulse.llm import suffix_dedup
 
 
@@ -61,3 +63,12 @@ def test_odd_rows(spark, odd_docs):
     assert len(rows) == odd_docs.count()
     assert {r.doc._text for r in rows} == {"mine"}
     assert suffix_dedup.without_repeats(odd_docs.limit(0)).count() == 0
+
+
+def test_equal_strings_hash_alike_in_every_block():
+    passage = random.Random(8).randbytes(700)
+    size = suffix_dedup.BLOCK
+    raw = np.frombuffer((passage * (2 * size // 700 + 2))[:2 * size + 150], np.uint8)
+    for of_raw, of_passage in zip(suffix_dedup._hashes(raw), suffix_dedup._hashes(np.frombuffer(passage + passage[:99], np.uint8))):
+        assert len(of_raw) == len(raw) - suffix_dedup.WINDOW + 1
+        assert (of_raw == np.resize(of_passage, len(of_raw))).all()
