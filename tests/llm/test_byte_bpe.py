@@ -34,3 +34,19 @@ def test_small_batches_hold_only_their_own_words(spark, tokenizers):
     assert (runs[" shared"], runs[" new,"], len(runs)) == ((0,), (1, 2), 2)
     runs.forget()
     assert list(runs) == [" shared"] and not runs.new_words
+
+
+def test_long_words_and_kept_runs(spark, tokenizers):
+    """Made-up texts: words on both sides of the length from which pairs are copied, and spaces of all kinds."""
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("own", pat_str=jobs.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = "thequickbrownfoxjumpsoverthelazydogandrunsßéñ" * 7
+    texts = [letters[k % 11:k % 11 + k] + "  two \n　 x \t" for k in (2, 3, 48, 49, 50, 51, 52, 53, 90, 300)] + [" ", "", " a", "a ", "zz" * 60, "  b"]
+    assert all("".join(byte_bpe.runs_of(t)) == t for t in texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.ids for r in byte_bpe.encode_documents(docs, ranks, jobs.WORD_PATTERN, with_ids=True).collect()}
+    assert got == {i: plain.encode_ordinary(t) for i, t in enumerate(texts)}
+    runs = byte_bpe.Runs([" shared", ","], jobs.WORD_PATTERN)
+    assert (runs[" shared,"], runs[" new,"]) == ((0, 1), (2, 1))
+    runs.forget()
+    assert list(runs) == [" shared", ",", " shared,"]
